@@ -126,7 +126,7 @@ def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 REDELIVERED_MESSAGES_SQL = """
-SELECT topic, CAST(key AS VARCHAR) AS key_text, CAST(value AS VARCHAR) AS value_text, count(*) AS copies,
+SELECT topic, try(decode(key)) AS key_text, try(decode(value)) AS value_text, count(*) AS copies,
        min("offset") AS first_offset, max("offset") AS last_offset, count(DISTINCT "partition") AS partitions
 FROM (SELECT DISTINCT * FROM topic_messages) GROUP BY topic, key, value HAVING count(*) > 1
 """
