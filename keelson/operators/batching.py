@@ -2,8 +2,8 @@
 with the manifest and object name of each batch.
 
 Batches are numbered by position within a topic partition.  Positions come from
-``with_position``, which splits each partition's offset range over many tasks, so a topic
-partition holding a large share of the messages is never one task's work.
+``with_position``, which splits each partition's offset range into balanced slices, so a
+topic partition holding a large share of the messages is never one task's work.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from keelson.operators.messages import distinct_messages, event_time, value_obje
 
 def numbered(messages: DataFrame) -> DataFrame:
     """Distinct messages with ``pos``, their 1-based position in offset order per partition."""
-    return with_position(distinct_messages(messages), ["offset"], ["topic", "partition"], out="pos",
-                         tiebreak=F.lit(0))
+    return with_position(distinct_messages(messages), ["offset"], ["topic", "partition"], out="pos")
 
 
 def count_batches(messages: DataFrame, flush_count: int) -> DataFrame:

@@ -1,54 +1,73 @@
-"""Positions of rows in an order, computed without funnelling a group into one task.
+"""Positions and running maxima of rows in an order, computed without funnelling a group
+into one task.
 
 A window ``row_number() over (partition by g order by o)`` sends each group to a single
-task; a topic partition or a one-column global order can hold a large share of all rows.
-Here the rows are range-partitioned on ``(g, o, tiebreak)`` so every task gets a balanced,
-contiguous slice, each task numbers its slice locally after a sort, and a small table of
-per-slice counts (one row per slice and group) supplies each slice's starting offset.
-The per-slice table has at most ``slices + groups`` rows and is joined back by Spark's
-size-checked broadcast.
+task, and a topic partition or a global order can hold a large share of all rows.  Here
+the order column is first cut into ``slices`` ranges at approximate quantiles (one small
+aggregate, read back as at most ``slices - 1`` bounds).  Each row's slice is a
+deterministic function of its order value, so every branch of the plan agrees on it.
+Windows then run per (slice, group) - balanced pieces - and a small table with one row
+per (slice, group) carries each piece's offset within its group.  That table has at most
+``slices`` rows per group and is broadcast; callers use groups with few values (topic
+partitions, or none for a global order).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLICE = "_kslice"
-_LOCAL = "_klocal"
 
 
 def _slices(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
+def slice_of(df: DataFrame, order_col: str, slices: int) -> Column:
+    """Slice number (0..slices-1) of each row: how many quantile bounds lie below its
+    order value; NULL order values fall in slice 0."""
+    if slices <= 1:
+        return F.lit(0)
+    probs = [i / slices for i in range(1, slices)]
+    row = df.agg(F.percentile_approx(order_col, probs, 10000).alias("q")).first()
+    bounds = sorted({b for b in (row["q"] or []) if b is not None})
+    if not bounds:
+        return F.lit(0)
+    dtype = df.schema[order_col].dataType
+    arr = F.array(*[F.lit(b).cast(dtype) for b in bounds])
+    return F.coalesce(F.size(F.filter(arr, lambda b: b < F.col(order_col))), F.lit(0))
 
 
 def with_position(df: DataFrame, order_cols, group_cols=(), out: str = "position",
-                  slices: int | None = None, tiebreak=None) -> DataFrame:
+                  slices: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its group in ``order_cols``.
 
-    ``group_cols`` must have few distinct values (topic partitions, or none for a global
-    order).  Rows equal in the order take consecutive positions in an unspecified order.  ``tiebreak``
-    (a column expression) spreads such ties across slices; by default a hash of the row.
-    """
+    Rows equal in the order take consecutive positions in an unspecified order."""
     n = slices or _slices(df)
-    group_cols = list(group_cols)
-    order_cols = list(order_cols)
-    tie = tiebreak if tiebreak is not None else F.xxhash64(*[F.col(c) for c in df.columns])
-    keyed = df.withColumn("_ktie", tie)
-    keys = [*group_cols, *order_cols, "_ktie"]
-    local = (keyed.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-             .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
-             .withColumn(_SLICE, F.spark_partition_id())
-             .withColumn(_LOCAL, F.monotonically_increasing_id()
-                         - F.shiftleft(F.col(_SLICE).cast("long"), 33)))
-    stats = local.groupBy(_SLICE, *group_cols).agg(
-        F.count(F.lit(1)).alias("_kn"), F.min(_LOCAL).alias("_kfirst"))
-    before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(
-        Window.unboundedPreceding, -1) if group_cols else \
-        Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    keyed = df.withColumn(_SLICE, slice_of(df, order_cols[0], n))
+    stats = keyed.groupBy(_SLICE, *group_cols).agg(F.count(F.lit(1)).alias("_kn"))
+    before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_kbase", F.coalesce(F.sum("_kn").over(before), F.lit(0))).drop("_kn")
-    # stats has at most slices + groups rows: broadcasting it keeps the big side in place.
-    joined = local.join(F.broadcast(stats), on=[_SLICE, *group_cols], how="inner")
-    return (joined.withColumn(out, F.col("_kbase") + F.col(_LOCAL) - F.col("_kfirst") + 1)
-            .drop(_SLICE, _LOCAL, "_kbase", "_kfirst", "_ktie"))
+    local = Window.partitionBy(_SLICE, *group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    numbered = keyed.withColumn("_klocal", F.row_number().over(local))
+    joined = numbered.join(F.broadcast(stats), on=[_SLICE, *group_cols], how="inner")
+    return joined.withColumn(out, (F.col("_kbase") + F.col("_klocal")).cast("long")) \
+        .drop(_SLICE, "_kbase", "_klocal")
+
+
+def with_max_before(df: DataFrame, group_cols, order_col: str, value_col: str, out: str,
+                    slices: int | None = None) -> DataFrame:
+    """``out`` = greatest ``value_col`` among rows of the group with a lower ``order_col``
+    (NULL when there is none)."""
+    n = slices or _slices(df)
+    group_cols = list(group_cols)
+    keyed = df.withColumn(_SLICE, slice_of(df, order_col, n))
+    stats = keyed.groupBy(_SLICE, *group_cols).agg(F.max(value_col).alias("_kmax"))
+    before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_kprev", F.max("_kmax").over(before)).drop("_kmax")
+    w = Window.partitionBy(_SLICE, *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_klocal", F.max(value_col).over(w))
+    joined = local.join(F.broadcast(stats), [_SLICE, *group_cols])
+    return joined.withColumn(out, F.greatest("_klocal", "_kprev")).drop(_SLICE, "_klocal", "_kprev")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.text import utf8_lenient, utf8_valid
 from keelson.operators.batching import numbered
+from keelson.operators.indexing import with_max_before
 from keelson.operators.messages import distinct_messages, event_time, of_topic, value_object
 
 PREVIEW_CHARS = 500
@@ -85,33 +86,13 @@ def partition_key_skew(messages: DataFrame) -> DataFrame:
                       (F.col("top_key_messages") / F.col("messages")).cast("double").alias("share"))
 
 
-def prefix_max_before(df: DataFrame, group_cols, order_col: str, value_col: str, out: str,
-                      slices: int | None = None) -> DataFrame:
-    """``out`` = greatest ``value_col`` among rows with a lower ``order_col`` in the group.
-
-    Rows are range-partitioned on (group, order) into balanced slices; a window inside each
-    slice gives the running maximum, and the maxima of earlier slices (one small row per
-    slice and group) are joined back by broadcast."""
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, order_col]
-    sl = df.repartitionByRange(n, *keys).withColumn("_ks", F.spark_partition_id())
-    stats = sl.groupBy("_ks", *group_cols).agg(F.max(value_col).alias("_kmax"))
-    before = Window.partitionBy(*group_cols).orderBy("_ks").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_kprev", F.max("_kmax").over(before)).drop("_kmax")
-    w = Window.partitionBy("_ks", *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = sl.withColumn("_klocal", F.max(value_col).over(w))
-    joined = local.join(F.broadcast(stats), ["_ks", *group_cols])
-    return joined.withColumn(out, F.greatest("_klocal", "_kprev")).drop("_ks", "_klocal", "_kprev")
-
-
 def event_lag(messages: DataFrame, topic: str) -> DataFrame:
     """Delivery lag (arrival timestamp minus invoicedate read as UTC, in seconds) and late
     arrivals (an invoicedate below one already seen at a lower offset) per partition and day."""
     m = distinct_messages(of_topic(messages, topic))
     m = m.withColumn("ev", event_time(value_object(F.col("value")))).select("partition", "offset", "timestamp", "ev")
     m = m.where(F.col("ev").isNotNull())
-    m = prefix_max_before(m, ["partition"], "offset", "ev", "seen_max")
+    m = with_max_before(m, ["partition"], "offset", "ev", "seen_max")
     lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.to_utc_timestamp(F.col("ev").cast("timestamp"), "UTC"))) / 1e6
     m = m.withColumn("lag", lag).withColumn("day", F.to_date(F.col("timestamp")))
     return m.groupBy("partition", "day").agg(

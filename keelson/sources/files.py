@@ -29,7 +29,8 @@ def strip_bom(body: Column) -> Column:
 
 
 def is_blank(body: Column) -> Column:
-    return F.trim(strip_bom(body)) == F.lit("")
+    """Empty, or only whitespace (line breaks included) after an optional BOM."""
+    return strip_bom(body).rlike(r"^\s*$")
 
 
 def json_array_elements(body: Column) -> Column:
