@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.indexing import with_position
-from keelson.operators.messages import distinct_messages, event_time, value_object
+from keelson.operators.messages import distinct_messages, event_time_of
 
 
 def numbered(messages: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def count_batches(messages: DataFrame, flush_count: int) -> DataFrame:
 def batch_manifest(messages: DataFrame, flush_count: int) -> DataFrame:
     """Count batches with the event date of each batch's highest-offset message."""
     n = numbered(messages).withColumn("batch_no", F.floor((F.col("pos") - 1) / flush_count).cast("long"))
-    n = n.withColumn("event_date", event_time(value_object(F.col("value"))).cast("date"))
+    n = n.withColumn("event_date", event_time_of(F.col("value")).cast("date"))
     return n.groupBy("partition", "batch_no").agg(
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.count(F.lit(1)).alias("rows"),
@@ -52,7 +52,7 @@ def batch_names(messages: DataFrame, flush_count: int, ingest_ts) -> DataFrame:
     """Object name of each count batch: ``yyyyMMddHHmmss-partition-min-max-suffix.jsonl``,
     stamped with the event time of its last message (``ingest_ts`` when that has none)."""
     n = numbered(messages).withColumn("batch_no", F.floor((F.col("pos") - 1) / flush_count).cast("long"))
-    n = n.withColumn("ev", F.coalesce(event_time(value_object(F.col("value"))), ingest_ts))
+    n = n.withColumn("ev", F.coalesce(event_time_of(F.col("value")), ingest_ts))
     b = n.groupBy("topic", "partition", "batch_no").agg(
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.max_by("ev", "offset").alias("ev"))

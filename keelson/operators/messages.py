@@ -34,6 +34,29 @@ def value_object(b: Column) -> Column:
     return json_object(utf8_strict(b))
 
 
+def value_fields(b: Column, names) -> Column:
+    """The top-level fields ``names`` of a binary value as text (strings decoded, numbers
+    and booleans as their JSON text, objects as JSON), in one parse; NULL when the value is
+    not valid UTF-8 or not a JSON object."""
+    s = utf8_strict(b)
+    schema = ", ".join(f"`{n}` string" for n in names)
+    ok = F.try_parse_json(s).isNotNull() & F.ltrim(s).startswith("{")
+    return F.when(ok, F.from_json(s, schema))
+
+
+def value_keys(b: Column) -> Column:
+    """Top-level keys of a binary value that is a valid UTF-8 JSON object, else NULL."""
+    s = utf8_strict(b)
+    ok = F.try_parse_json(s).isNotNull() & F.ltrim(s).startswith("{")
+    return F.when(ok, F.json_object_keys(s))
+
+
+def event_time_of(b: Column) -> Column:
+    """The instant named by a binary value's ``invoicedate`` (ISO text naming a real
+    calendar instant), else NULL."""
+    return iso_datetime(value_fields(b, ["invoicedate"]).getField("invoicedate"))
+
+
 def parse_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """Add column ``name`` = ``expr``, evaluated once per row.
 

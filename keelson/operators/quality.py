@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.contracts import FILE_TYPES, LOAD_MODES, SOURCE_TYPES, WATERMARK_TYPES, Contract
-from keelson.functions.parse import (DECIMAL_10_4_SHAPE, WHOLE_NUMBER_SHAPE, iso_datetime,
-                                     json_text)
+from keelson.functions.parse import DECIMAL_10_4_SHAPE, WHOLE_NUMBER_SHAPE, iso_datetime
 from keelson.functions.text import utf8_valid
-from keelson.operators.messages import (distinct_lines, distinct_messages, event_time, parse_once,
-                                        path_date, value_object)
+from keelson.operators.messages import (distinct_lines, distinct_messages, event_time_of, parse_once,
+                                        path_date, value_fields, value_keys)
 
 # ---------------------------------------------------------------------------------------
 # Declared types
@@ -110,18 +109,17 @@ def quarantine_reason(obj: Column, contract: Contract) -> Column:
     null_key, invalid_utf8, invalid_json (not a JSON object), missing_field (a required
     field absent or null), bad_type (quantity not whole, invoicedate not a real ISO
     instant, unitprice not a decimal(10,4)).  Undeclared fields never quarantine."""
-    obj = value_object(F.col("value"))
     required = [f.name for f in contract.fields if not f.nullable]
 
     def text(name):
-        return json_text(obj.getItem(name))
+        return obj.getField(name)
 
     missing = F.lit(False)
     for name in required:
         missing = missing | text(name).isNull()
     checks = {
         "quantity": ~F.coalesce(text("quantity").rlike(WHOLE_NUMBER_SHAPE), F.lit(False)),
-        "invoicedate": event_time(obj).isNull(),
+        "invoicedate": iso_datetime(text("invoicedate")).isNull(),
         "unitprice": ~F.coalesce(text("unitprice").rlike(DECIMAL_10_4_SHAPE), F.lit(False)),
     }
     bad = F.lit(False)
@@ -137,13 +135,13 @@ def quarantine_reason(obj: Column, contract: Contract) -> Column:
 
 def classify_messages(messages: DataFrame, contract: Contract) -> DataFrame:
     """Each distinct message with its quarantine reason (NULL = clean)."""
-    m = parse_once(distinct_messages(messages), value_object(F.col("value")), "_obj")
+    m = parse_once(distinct_messages(messages), value_fields(F.col("value"), contract.field_names), "_obj")
     return m.withColumn("reason", quarantine_reason(F.col("_obj"), contract)).drop("_obj")
 
 
 def schema_drift(values: DataFrame, declared, source: str, topic: str) -> DataFrame:
     """Undeclared top-level keys of JSON-object values and how many values hold each."""
-    keys = values.select(F.explode(F.map_keys(value_object(F.col("value")))).alias("column"))
+    keys = values.select(F.explode(value_keys(F.col("value"))).alias("column"))
     return (keys.where(~F.col("column").isin(*declared))
             .groupBy("column").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(source).alias("source"), F.lit(topic).alias("topic"), "column", "rows"))
@@ -201,9 +199,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def misfiled_lines(lines: DataFrame) -> DataFrame:
     """Lines whose own invoicedate falls on another date than their date folder."""
-    lines = parse_once(distinct_lines(lines), value_object(F.col("line")), "_obj")
+    lines = distinct_lines(lines)
     out = lines.select("object_name", "line_no", path_date(F.col("object_name")).alias("path_date"),
-                       event_time(F.col("_obj")).cast("date").alias("event_date"))
+                       event_time_of(F.col("line")).cast("date").alias("event_date"))
     return out.where(F.col("event_date").isNotNull() & (F.col("event_date") != F.col("path_date")))
 
 

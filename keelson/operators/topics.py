@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelson.functions.text import utf8_lenient, utf8_valid
 from keelson.operators.batching import numbered
 from keelson.operators.indexing import with_max_before
-from keelson.operators.messages import distinct_messages, event_time, of_topic, value_object
+from keelson.operators.messages import distinct_messages, event_time_of, of_topic
 
 PREVIEW_CHARS = 500
 
@@ -90,7 +90,7 @@ def event_lag(messages: DataFrame, topic: str) -> DataFrame:
     """Delivery lag (arrival timestamp minus invoicedate read as UTC, in seconds) and late
     arrivals (an invoicedate below one already seen at a lower offset) per partition and day."""
     m = distinct_messages(of_topic(messages, topic))
-    m = m.withColumn("ev", event_time(value_object(F.col("value")))).select("partition", "offset", "timestamp", "ev")
+    m = m.withColumn("ev", event_time_of(F.col("value"))).select("partition", "offset", "timestamp", "ev")
     m = m.where(F.col("ev").isNotNull())
     m = with_max_before(m, ["partition"], "offset", "ev", "seen_max")
     lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.to_utc_timestamp(F.col("ev").cast("timestamp"), "UTC"))) / 1e6
