@@ -96,3 +96,65 @@ def json_text(v):
     if isinstance(v, bool):
         return "true" if v else "false"
     return json.dumps(v, separators=(",", ":"))
+
+
+DECLARED = ["customer_id", "name", "age", "city", "occupation", "email", "contact_number"]
+
+
+def file_type(f):
+    if f["file_type"]:
+        return f["file_type"].lower()
+    m = re.search(r"\.([^./]+)$", f["file_name"])
+    return m.group(1).lower() if m else None
+
+
+def json_array(body):
+    b = body[1:] if body.startswith("﻿") else body
+    ok, v = parse_json(b)
+    if ok and isinstance(v, list) and all(isinstance(e, dict) for e in v):
+        return v
+    return None
+
+
+def unreadable(f):
+    body = f["body"]
+    if (body[1:] if body.startswith("﻿") else body).strip() == "":
+        return "empty"
+    t = file_type(f)
+    if t not in ("json", "csv"):
+        return "unsupported_type"
+    if t == "json" and json_array(body) is None:
+        return "invalid_json"
+    return None
+
+
+def csv_records(body, delim):
+    import csv
+    import io
+    b = body[1:] if body.startswith("﻿") else body
+    recs = [r for r in csv.reader(io.StringIO(b, newline=""), delimiter=delim) if r]
+    return recs
+
+
+def profile_records(root, dataset="customer_demographics"):
+    """(file_name, modified_at, record_no, fields as text, key value, value dict, names)"""
+    out = []
+    for f in rows(root, "source_files"):
+        if f["dataset"] != dataset or unreadable(f):
+            continue
+        if file_type(f) == "json":
+            for i, o in enumerate(json_array(f["body"]), start=1):
+                vals = {n: json_text(o.get(n)) for n in DECLARED}
+                out.append((f["file_name"], f["modified_at"], i, vals, o.get("customer_id"), o, list(o)))
+        else:
+            recs = csv_records(f["body"], f["delimiter"] or ",")
+            header = recs[0]
+            low = [h.strip().lower() for h in header]
+            for i, r in enumerate(recs[1:], start=1):
+                vals = {}
+                for n in DECLARED:
+                    v = r[low.index(n)] if n in low and low.index(n) < len(r) else None
+                    vals[n] = v if v != "" else None
+                value = {h: (r[j] if j < len(r) and r[j] != "" else None) for j, h in enumerate(header)}
+                out.append((f["file_name"], f["modified_at"], i, vals, vals["customer_id"], value, header))
+    return out
