@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.indexing import with_position
-from keelson.operators.messages import distinct_messages, event_time_of
+from keelson.operators.messages import event_time_of
 
 
 def numbered(messages: DataFrame) -> DataFrame:
     """Distinct messages with ``pos``, their 1-based position in offset order per partition."""
-    return with_position(distinct_messages(messages), ["offset"], ["topic", "partition"], out="pos")
+    return with_position(messages, ["offset"], ["topic", "partition"], out="pos")
 
 
 def count_batches(messages: DataFrame, flush_count: int) -> DataFrame:
@@ -71,7 +71,7 @@ def time_bucket(ts, seconds: int):
 
 def time_batches(messages: DataFrame, interval_seconds: int) -> DataFrame:
     """Messages grouped into arrival-time buckets per partition; empty buckets give no row."""
-    m = distinct_messages(messages).withColumn("bucket_start", time_bucket(F.col("timestamp"), interval_seconds))
+    m = messages.withColumn("bucket_start", time_bucket(F.col("timestamp"), interval_seconds))
     return m.groupBy("partition", "bucket_start").agg(
         F.count(F.lit(1)).alias("rows"), F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"))

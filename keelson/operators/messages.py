@@ -8,22 +8,15 @@ from pyspark.sql import functions as F
 from keelson.functions.parse import iso_datetime, json_object, json_string_field
 from keelson.functions.text import utf8_strict
 
+# A retained message is identified by (topic, partition, offset) and a landed line by
+# (object_name, line_no): the topic keeps one record per offset and a line number once per
+# object, so jobs never de-duplicate on them (that would shuffle whole tables for nothing).
 TOPIC_ID = ["topic", "partition", "offset"]
 LINE_ID = ["object_name", "line_no"]
 # object_name .../year=YYYY/month=MM/day=DD/<batch file>
 PATH_DATE_RE = r"year=(\d{4})/month=(\d{2})/day=(\d{2})/"
 
 
-def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per retained message: rows equal in (topic, partition, offset) are copies."""
-    return df.dropDuplicates(TOPIC_ID)
-
-
-def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per landed line: rows equal in (object_name, line_no) are copies."""
-    return df.dropDuplicates(LINE_ID)
-
-
 def of_topic(df: DataFrame, topic: str) -> DataFrame:
     return df.where(F.col("topic") == F.lit(topic))
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from keelson.contracts import FILE_TYPES, LOAD_MODES, SOURCE_TYPES, WATERMARK_TYPES, Contract
 from keelson.functions.parse import DECIMAL_10_4_SHAPE, WHOLE_NUMBER_SHAPE, iso_datetime
 from keelson.functions.text import utf8_valid
-from keelson.operators.messages import (distinct_lines, distinct_messages, event_time_of, parse_once,
+from keelson.operators.messages import (event_time_of, parse_once,
                                         path_date, value_fields, value_keys)
 
 # ---------------------------------------------------------------------------------------
@@ -135,7 +135,7 @@ def quarantine_reason(obj: Column, contract: Contract) -> Column:
 
 def classify_messages(messages: DataFrame, contract: Contract) -> DataFrame:
     """Each distinct message with its quarantine reason (NULL = clean)."""
-    m = parse_once(distinct_messages(messages), value_fields(F.col("value"), contract.field_names), "_obj")
+    m = parse_once(messages, value_fields(F.col("value"), contract.field_names), "_obj")
     return m.withColumn("reason", quarantine_reason(F.col("_obj"), contract)).drop("_obj")
 
 
@@ -150,10 +150,9 @@ def schema_drift(values: DataFrame, declared, source: str, topic: str) -> DataFr
 def schema_drift_report(messages: DataFrame, lines: DataFrame, contracts_by_topic: dict,
                         lake_contract: Contract, lake_topic: str) -> DataFrame:
     """Undeclared fields in in-flight messages (per topic) and in landed lines."""
-    msgs = distinct_messages(messages)
-    parts = [schema_drift(msgs.where(F.col("topic") == t), c.field_names, "topic", t)
+    parts = [schema_drift(messages.where(F.col("topic") == t), c.field_names, "topic", t)
              for t, c in contracts_by_topic.items()]
-    landed = distinct_lines(lines).select(F.col("line").alias("value"))
+    landed = lines.select(F.col("line").alias("value"))
     parts.append(schema_drift(landed, lake_contract.field_names, "lake", lake_topic))
     out = parts[0]
     for p in parts[1:]:
@@ -187,7 +186,6 @@ def duplicate_keys(df: DataFrame, keys=("invoiceno", "stockcode")) -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Landed lines that are not valid UTF-8 or not one JSON value, and whether each is
     the last line of its object (a cut-off final line)."""
-    lines = distinct_lines(lines)
     reason = (F.when(~utf8_valid(F.col("line")), F.lit("invalid_utf8"))
               .when(F.try_parse_json(F.col("line").cast("string")).isNull(), F.lit("invalid_json")))
     bad = lines.select("object_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
@@ -199,7 +197,6 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def misfiled_lines(lines: DataFrame) -> DataFrame:
     """Lines whose own invoicedate falls on another date than their date folder."""
-    lines = distinct_lines(lines)
     out = lines.select("object_name", "line_no", path_date(F.col("object_name")).alias("path_date"),
                        event_time_of(F.col("line")).cast("date").alias("event_date"))
     return out.where(F.col("event_date").isNotNull() & (F.col("event_date") != F.col("path_date")))

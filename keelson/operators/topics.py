@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelson.functions.text import utf8_lenient, utf8_valid
 from keelson.operators.batching import numbered
 from keelson.operators.indexing import with_max_before
-from keelson.operators.messages import distinct_messages, event_time_of, of_topic
+from keelson.operators.messages import event_time_of, of_topic
 
 PREVIEW_CHARS = 500
 
@@ -24,7 +24,7 @@ def preview(value):
 
 
 def message_preview(messages: DataFrame) -> DataFrame:
-    m = distinct_messages(messages)
+    m = messages
     is_json = F.coalesce(utf8_valid(F.col("value")) &
                          F.try_parse_json(F.col("value").cast("string")).isNotNull(), F.lit(False))
     return m.select("topic", "partition", "offset", key_text(F.col("key")).alias("key_text"),
@@ -34,7 +34,7 @@ def message_preview(messages: DataFrame) -> DataFrame:
 def topic_peek(messages: DataFrame, topic: str, n: int = 10) -> DataFrame:
     """The first ``n`` messages of a topic by offset, then partition; a read-only peek (no
     consumer position is stored).  A top-n, so each task keeps only its own first n."""
-    m = distinct_messages(of_topic(messages, topic))
+    m = of_topic(messages, topic)
     first = m.orderBy(F.col("offset").asc(), F.col("partition").asc()).limit(n)
     return first.select("partition", "offset", key_text(F.col("key")).alias("key_text"),
                         preview(F.col("value")).alias("preview"))
@@ -42,7 +42,7 @@ def topic_peek(messages: DataFrame, topic: str, n: int = 10) -> DataFrame:
 
 def redelivered(messages: DataFrame) -> DataFrame:
     """Groups of messages equal in topic, key bytes and value bytes found at several offsets."""
-    m = distinct_messages(messages)
+    m = messages
     g = m.groupBy("topic", "key", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"), F.countDistinct("partition").alias("partitions"))
@@ -69,7 +69,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def partition_key_skew(messages: DataFrame) -> DataFrame:
     """Per partition: messages, distinct keys, the most frequent key (ties: smallest text)
     and its share.  Key counts are partial aggregates, so a hot key is never one task."""
-    m = distinct_messages(messages)
+    m = messages
     totals = m.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("messages"))
     per_key = m.where(F.col("key").isNotNull()).groupBy("topic", "partition", "key").agg(
         F.count(F.lit(1)).alias("n"))
@@ -89,7 +89,7 @@ def partition_key_skew(messages: DataFrame) -> DataFrame:
 def event_lag(messages: DataFrame, topic: str) -> DataFrame:
     """Delivery lag (arrival timestamp minus invoicedate read as UTC, in seconds) and late
     arrivals (an invoicedate below one already seen at a lower offset) per partition and day."""
-    m = distinct_messages(of_topic(messages, topic))
+    m = of_topic(messages, topic)
     m = m.withColumn("ev", event_time_of(F.col("value"))).select("partition", "offset", "timestamp", "ev")
     m = m.where(F.col("ev").isNotNull())
     m = with_max_before(m, ["partition"], "offset", "ev", "seen_max")
@@ -106,7 +106,7 @@ def consumer_lag(messages: DataFrame, committed: DataFrame) -> DataFrame:
 
     ``committed`` holds ``topic, partition, committed_offset`` (the highest consumed
     offset); partitions without one have consumed nothing."""
-    m = distinct_messages(messages)
+    m = messages
     span = m.groupBy("topic", "partition").agg(F.min("offset").alias("earliest_offset"),
                                                F.max("offset").alias("latest_offset"))
     joined = m.select("topic", "partition", "offset").join(committed, ["topic", "partition"], "left")
@@ -121,7 +121,7 @@ def consumer_lag(messages: DataFrame, committed: DataFrame) -> DataFrame:
 def landed_positions(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """Highest offset per partition whose value bytes have landed in the lake."""
     landed = lines.select(F.col("line").alias("value")).distinct()
-    m = distinct_messages(messages).join(landed, "value", "left_semi")
+    m = messages.join(landed, "value", "left_semi")
     return m.groupBy("topic", "partition").agg(F.max("offset").alias("committed_offset"))
 
 

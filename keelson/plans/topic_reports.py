@@ -12,7 +12,7 @@ from keelson.functions.parse import iso_datetime
 from keelson.functions.text import binary_text as binary_text_col
 from keelson.functions.text import iso_text
 from keelson.operators import batching, quality, topics
-from keelson.operators.messages import (distinct_messages, invoicedate_field, of_topic,
+from keelson.operators.messages import (invoicedate_field, of_topic,
                                         value_object)
 from keelson.session import new_run_dir
 
@@ -32,13 +32,13 @@ def message_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def binary_text(spark: SparkSession, root: str) -> DataFrame:
     """Each value as UTF-8 text when valid, else lower-case hex."""
-    m = distinct_messages(_messages(spark, root))
+    m = _messages(spark, root)
     return m.select("topic", "partition", "offset", binary_text_col(F.col("value")).alias("text"))
 
 
 def timestamp_iso_text(spark: SparkSession, root: str) -> DataFrame:
     """Arrival timestamps (UTC) as ISO text, fraction only when non-zero."""
-    m = distinct_messages(_messages(spark, root))
+    m = _messages(spark, root)
     return m.select("topic", "partition", "offset", iso_text(F.col("timestamp")).alias("text"))
 
 
@@ -53,13 +53,13 @@ FROM topic_messages
 
 def payload_date_extract(spark: SparkSession, root: str) -> DataFrame:
     """The value's top-level invoicedate text, NULL when absent or unparsable."""
-    m = distinct_messages(_messages(spark, root))
+    m = _messages(spark, root)
     return m.select("topic", "partition", "offset", invoicedate_field(value_object(F.col("value"))).alias("field"))
 
 
 def event_date_fallback(spark: SparkSession, root: str, ingest_ts: dt.datetime = DEFAULT_INGEST_TS) -> DataFrame:
     """Event time from the value's invoicedate, or one ingestion timestamp for the run."""
-    m = distinct_messages(_messages(spark, root))
+    m = _messages(spark, root)
     ev = iso_datetime(invoicedate_field(value_object(F.col("value"))))
     return m.select("topic", "partition", "offset",
                     F.coalesce(ev, F.lit(ingest_ts).cast("timestamp_ntz")).alias("event_ts"),
