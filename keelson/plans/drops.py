@@ -65,18 +65,13 @@ def _typed(recs: DataFrame, strict: bool) -> DataFrame:
 
 def transaction_drops_load(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the drops (US dates and pound signs cleaned); records that still do
-    not fit go to a quarantine with file, record number and reason.  The typed table is
-    replaced by each run."""
+    not fit go to a quarantine with file, record number and reason.  One pass writes both:
+    the table (``fits=true``) and the quarantine (``fits=false``), replacing earlier
+    contents."""
     typed = _typed(drop_records(spark, root), strict=False)
-    base = new_run_dir(spark, "transaction_drops_load")
-    out = typed.withColumn("fits", F.col("reason").isNull())
-    out.write.mode("overwrite").partitionBy("fits").parquet(f"{base}/split")
-    landed = spark.read.parquet(f"{base}/split").withColumn("fits", F.col("fits").cast("boolean"))
-    landed.where(~F.col("fits")).select("file_name", "record_no", "reason") \
-        .write.mode("overwrite").parquet(f"{base}/quarantine")
-    landed.where(F.col("fits")).select("file_name", "record_no", *FIELDS) \
-        .write.mode("overwrite").parquet(f"{base}/transactions_drops")
-    return spark.read.parquet(f"{base}/transactions_drops")
+    base = f"{new_run_dir(spark, 'transaction_drops_load')}/transactions_drops"
+    typed.withColumn("fits", F.col("reason").isNull()).write.mode("overwrite").partitionBy("fits").parquet(base)
+    return spark.read.parquet(f"{base}/fits=true").select("file_name", "record_no", *FIELDS)
 
 
 def strict_drop_load(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,17 @@ SOURCE_TABLE = "transactions"
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root`` (``{root}/{name}.parquet``)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` from folder ``root`` (``{root}/{name}.parquet``).
+
+    A table stored in fewer files (row groups) than the cluster has cores would be scanned
+    by a few tasks, leaving the per-row work (JSON parsing, encoding) on one core; such a
+    scan is spread round-robin over the cluster's parallelism.  A large table already has
+    more splits than cores and is read as it is, without a shuffle."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def exists(spark: SparkSession, root: str, name: str) -> bool:
