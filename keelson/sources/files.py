@@ -79,8 +79,11 @@ def csv_rows(files: DataFrame) -> DataFrame:
     delim = F.coalesce(F.col("delimiter"), F.lit(","))
     recs = files.select("file_name", "modified_at", delim.alias("_d"),
                         csv_records(F.col("body")).alias("_r"))
-    recs = recs.select("file_name", "modified_at", "_d",
-                       csv_fields(F.coalesce(F.get(F.col("_r"), 0), F.lit("")), F.col("_d")).alias("header"),
+    # the header is split before the records are exploded, so each record row carries the
+    # header alone and never the whole file's record array
+    recs = recs.select("file_name", "modified_at", "_d", "_r",
+                       csv_fields(F.coalesce(F.get(F.col("_r"), 0), F.lit("")), F.col("_d")).alias("header"))
+    recs = recs.select("file_name", "modified_at", "_d", "header",
                        F.posexplode(F.slice("_r", 2, F.greatest(F.size("_r") - 1, F.lit(0))))
                        .alias("_p", "_rec"))
     return recs.select("file_name", "modified_at", (F.col("_p") + 1).cast("long").alias("record_no"),
