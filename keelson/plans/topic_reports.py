@@ -175,3 +175,27 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     prof = contracts.load_contract(spark, root, 2)
     return quality.schema_drift_report(_messages(spark, root), tables.load(spark, root, "bronze_lines"),
                                        {tx.topic: tx, prof.topic: prof}, tx, tx.topic)
+
+
+def topic_retention_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: the retained offset and time range, and how many retained
+    messages have (or have not yet) landed in the lake, matched by value bytes."""
+    msgs = _messages(spark, root)
+    landed = tables.load(spark, root, "bronze_lines").select(F.col("line").alias("value")).distinct() \
+        .withColumn("_landed", F.lit(True))
+    m = msgs.join(landed, "value", "left")
+    return m.groupBy("topic", "partition").agg(
+        F.min("offset").alias("earliest_offset"), F.max("offset").alias("latest_offset"),
+        F.min("timestamp").alias("earliest_time"), F.max("timestamp").alias("latest_time"),
+        F.count(F.lit(1)).alias("retained"), F.count_if(F.col("_landed").isNotNull()).alias("landed"),
+        F.count_if(F.col("_landed").isNull()).alias("not_landed"))
+
+
+TOPIC_RETENTION_GAP_SQL = """
+WITH landed AS (SELECT DISTINCT line AS value FROM bronze_lines)
+SELECT topic, "partition", min("offset") AS earliest_offset, max("offset") AS latest_offset,
+       min("timestamp") AS earliest_time, max("timestamp") AS latest_time, count(*) AS retained,
+       count(*) FILTER (WHERE l.value IS NOT NULL) AS landed, count(*) FILTER (WHERE l.value IS NULL) AS not_landed
+FROM topic_messages m LEFT JOIN landed l ON m.value = l.value
+GROUP BY topic, "partition"
+"""
