@@ -3,40 +3,54 @@ into one task.
 
 A window ``row_number() over (partition by g order by o)`` sends each group to a single
 task, and a topic partition or a global order can hold a large share of all rows.  Here
-the order column is first cut into ``slices`` ranges at approximate quantiles (one small
-aggregate, read back as at most ``slices - 1`` bounds).  Each row's slice is a
-deterministic function of its order value, so every branch of the plan agrees on it.
-Windows then run per (slice, group) - balanced pieces - and a small table with one row
-per (slice, group) carries each piece's offset within its group.  That table has at most
-``slices`` rows per group and is broadcast; callers use groups with few values (topic
-partitions, or none for a global order).
+the order column is cut into equal-width slices between its minimum and maximum (one
+small aggregate: min, max and count); a row's slice is a deterministic function of its
+order value, so every branch of the plan agrees on it, and it costs one division per row.
+The slice count grows with the row count (about ``ROWS_PER_SLICE`` rows each when values
+are spread evenly, and never fewer slices than shuffle partitions).  Windows then run per
+(slice, group), and a small table with one row per (slice, group) carries each piece's
+offset within its group.  That table has at most one row per slice and group and is
+broadcast; callers use groups with few values (topic partitions, or none for a global
+order).  Offsets are dense within a topic partition, so a slice of offsets holds at most
+its width in messages.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SLICE = "_kslice"
+ROWS_PER_SLICE = 1_000_000
+MAX_SLICES = 200_000
 
 
 def _slices(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def _as_number(c: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    return c.cast("double")
+
+
 def slice_of(df: DataFrame, order_col: str, slices: int) -> Column:
-    """Slice number (0..slices-1) of each row: how many quantile bounds lie below its
-    order value; NULL order values fall in slice 0."""
-    if slices <= 1:
-        return F.lit(0)
-    probs = [i / slices for i in range(1, slices)]
-    row = df.agg(F.percentile_approx(order_col, probs, 10000).alias("q")).first()
-    bounds = sorted({b for b in (row["q"] or []) if b is not None})
-    if not bounds:
+    """Slice number of each row: equal-width ranges of the order value, ascending; NULL
+    order values fall in slice 0 (they sort first)."""
+    v = _as_number(F.col(order_col), df.schema[order_col].dataType)
+    row = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if row["lo"] is None or row["hi"] == row["lo"]:
         return F.lit(0)
-    dtype = df.schema[order_col].dataType
-    arr = F.array(*[F.lit(b).cast(dtype) for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b < F.col(order_col))), F.lit(0))
+    n = int(min(max(slices, math.ceil(row["n"] / ROWS_PER_SLICE)), MAX_SLICES))
+    width = (float(row["hi"]) - float(row["lo"])) / n
+    s = F.floor((v.cast("double") - F.lit(float(row["lo"]))) / F.lit(width)).cast("int")
+    return F.coalesce(F.least(F.greatest(s, F.lit(0)), F.lit(n - 1)), F.lit(0))
 
 
 def with_position(df: DataFrame, order_cols, group_cols=(), out: str = "position",
