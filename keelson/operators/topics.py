@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.text import utf8_lenient, utf8_valid
 from keelson.operators.batching import numbered
-from keelson.operators.indexing import with_max_before
+from keelson.operators.indexing import with_max_before, with_position
 from keelson.operators.messages import event_time_of, of_topic
 
 PREVIEW_CHARS = 500
@@ -56,12 +56,13 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """Holes between consecutive retained offsets of each partition.
 
     With positions p from a balanced ordering, ``offset - p`` is constant along each run of
-    contiguous offsets, so runs come from one aggregate and gaps lie between adjacent runs."""
+    contiguous offsets, so runs come from one aggregate; runs are numbered the same way and
+    each is joined to the next one by number, so no partition's runs meet in one task."""
     n = numbered(messages).withColumn("run", F.col("offset") - F.col("pos"))
     runs = n.groupBy("topic", "partition", "run").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    w = Window.partitionBy("topic", "partition").orderBy("run")
-    runs = runs.withColumn("next_lo", F.lead("lo").over(w))
-    return runs.where(F.col("next_lo").isNotNull()).select(
+    runs = with_position(runs, ["lo"], ["topic", "partition"], out="rp")
+    nxt = runs.select("topic", "partition", (F.col("rp") - 1).alias("rp"), F.col("lo").alias("next_lo"))
+    return runs.join(nxt, ["topic", "partition", "rp"]).select(
         "topic", "partition", F.col("hi").alias("after_offset"), F.col("next_lo").alias("before_offset"),
         (F.col("next_lo") - F.col("hi") - 1).alias("missing"))
 
