@@ -54,9 +54,6 @@ def pound_price(s: Column) -> Column:
     return decimal_10_4(F.trim(F.regexp_replace(s, r"\s*£\s*", "")))
 
 
-def json_value(text: Column) -> Column:
-    """Text parsed as one JSON value (a variant), or NULL when it does not parse."""
-    return F.try_parse_json(text)
 
 
 def json_object(text: Column) -> Column:
@@ -64,9 +61,6 @@ def json_object(text: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
 
 
-def json_type(v: Column) -> Column:
-    """The JSON type name of a variant (``STRING``, ``BIGINT``, ``VOID`` for null...)."""
-    return F.schema_of_variant(v)
 
 
 def json_text(v: Column) -> Column:

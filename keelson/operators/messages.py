@@ -63,9 +63,6 @@ def invoicedate_field(obj: Column) -> Column:
     return json_string_field(obj, "invoicedate")
 
 
-def event_time(obj: Column) -> Column:
-    """The instant named by the value's ``invoicedate`` (ISO text, real calendar), else NULL."""
-    return iso_datetime(invoicedate_field(obj))
 
 
 def path_date(object_name: Column) -> Column:
