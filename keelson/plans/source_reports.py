@@ -193,3 +193,9 @@ def approx_top_stockcodes(spark: SparkSession, root: str, min_share: float = 0.0
     per = src.where(F.col("stockcode").isNotNull()).groupBy("stockcode").agg(F.count(F.lit(1)).alias("n"))
     return per.where(F.col("n") >= F.lit(total * min_share)) \
         .select("stockcode", F.col("n").cast("double").alias("est_rows"))
+
+
+APPROX_TOP_STOCKCODES_SQL = """
+SELECT stockcode, CAST(count(*) AS DOUBLE) AS est_rows FROM transactions WHERE stockcode IS NOT NULL
+GROUP BY stockcode HAVING count(*) >= 0.01 * (SELECT count(*) FROM transactions)
+"""

@@ -199,3 +199,60 @@ SELECT topic, "partition", min("offset") AS earliest_offset, max("offset") AS la
 FROM topic_messages m LEFT JOIN landed l ON m.value = l.value
 GROUP BY topic, "partition"
 """
+
+
+# Expected results of the jobs above, as DuckDB statements over the same tables.
+BINARY_TEXT_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL WHEN try(decode(value)) IS NOT NULL THEN decode(value)
+            ELSE lower(hex(value)) END AS text
+FROM topic_messages
+"""
+
+_VALUE_TEXT = """
+  SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS obj
+  FROM (SELECT *, try(decode(value)) AS t FROM topic_messages)"""
+
+_INVOICEDATE = """CASE WHEN json_type(obj, '$.invoicedate') = 'VARCHAR'
+                  THEN json_extract_string(obj, '$.invoicedate') END"""
+
+_ISO = r"""CASE WHEN regexp_matches(f, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+           THEN TRY_CAST(replace(f, 'T', ' ') AS TIMESTAMP) END"""
+
+PAYLOAD_DATE_EXTRACT_SQL = f"""
+SELECT topic, "partition", "offset", {_INVOICEDATE} AS field FROM ({_VALUE_TEXT})
+"""
+
+EVENT_DATE_FALLBACK_SQL = f"""
+SELECT topic, "partition", "offset", coalesce(ev, TIMESTAMP '2024-01-15 12:00:00') AS event_ts,
+       ev IS NULL AS used_fallback
+FROM (SELECT *, {_ISO} AS ev FROM (SELECT *, {_INVOICEDATE} AS f FROM ({_VALUE_TEXT})))
+"""
+
+COUNT_FLUSH_BATCHES_SQL = """
+SELECT "partition", batch_no, count(*) AS rows, min("offset") AS min_offset, max("offset") AS max_offset
+FROM (SELECT "partition", "offset",
+             (row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1) // 50 AS batch_no
+      FROM topic_messages WHERE topic = 'raw_customer_demographics')
+GROUP BY ALL
+"""
+
+BATCH_MANIFEST_SQL = f"""
+SELECT "partition", batch_no, min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS rows,
+       arg_max_null(CAST(ev AS DATE), "offset") AS last_event_date
+FROM (SELECT *, {_ISO} AS ev,
+             (row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1) // 1000 AS batch_no
+      FROM (SELECT *, {_INVOICEDATE} AS f FROM ({_VALUE_TEXT}) WHERE topic = 'raw_transactions'))
+GROUP BY ALL
+"""
+
+PARTITION_KEY_SKEW_SQL = """
+WITH k AS (SELECT topic, "partition", key, count(*) AS n FROM topic_messages WHERE key IS NOT NULL GROUP BY ALL),
+top AS (SELECT topic, "partition", count(*) AS distinct_keys, max(n) AS top_key_messages FROM k GROUP BY ALL),
+best AS (SELECT k.topic, k."partition", min(try(decode(k.key))) AS top_key FROM k JOIN top USING (topic, "partition")
+         WHERE k.n = top.top_key_messages GROUP BY ALL),
+tot AS (SELECT topic, "partition", count(*) AS messages FROM topic_messages GROUP BY ALL)
+SELECT tot.topic, tot."partition", messages, coalesce(distinct_keys, 0) AS distinct_keys, top_key, top_key_messages,
+       top_key_messages / messages AS share
+FROM tot LEFT JOIN top USING (topic, "partition") LEFT JOIN best USING (topic, "partition")
+"""
