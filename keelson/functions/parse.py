@@ -56,6 +56,16 @@ def pound_price(s: Column) -> Column:
 
 
 
+def json_parses(text: Column) -> Column:
+    """Whether text is exactly one JSON value.  The variant parser stops after the first
+    complete value, so an object or array must also end the text (nothing trails it)."""
+    t = F.trim(text, F.lit(" \t\r\n"))
+    closes = (F.when(t.startswith("{"), t.endswith("}"))
+              .when(t.startswith("["), t.endswith("]"))
+              .otherwise(F.lit(True)))
+    return F.coalesce(F.try_parse_json(text).isNotNull() & closes, F.lit(False))
+
+
 def json_object(text: Column) -> Column:
     """Text parsed as a JSON object: a map of top-level keys to variant values, else NULL."""
     return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")

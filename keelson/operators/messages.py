@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.parse import iso_datetime, json_object, json_string_field
+from keelson.functions.parse import iso_datetime, json_object, json_parses, json_string_field
 from keelson.functions.text import utf8_strict
 
 # A retained message is identified by (topic, partition, offset) and a landed line by
@@ -33,14 +33,14 @@ def value_fields(b: Column, names) -> Column:
     not valid UTF-8 or not a JSON object."""
     s = utf8_strict(b)
     schema = ", ".join(f"`{n}` string" for n in names)
-    ok = F.try_parse_json(s).isNotNull() & F.ltrim(s).startswith("{")
+    ok = json_parses(s) & F.ltrim(s).startswith("{")
     return F.when(ok, F.from_json(s, schema))
 
 
 def value_keys(b: Column) -> Column:
     """Top-level keys of a binary value that is a valid UTF-8 JSON object, else NULL."""
     s = utf8_strict(b)
-    ok = F.try_parse_json(s).isNotNull() & F.ltrim(s).startswith("{")
+    ok = json_parses(s) & F.ltrim(s).startswith("{")
     return F.when(ok, F.json_object_keys(s))
 
 

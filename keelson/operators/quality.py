@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.contracts import FILE_TYPES, LOAD_MODES, SOURCE_TYPES, WATERMARK_TYPES, Contract
-from keelson.functions.parse import DECIMAL_10_4_SHAPE, WHOLE_NUMBER_SHAPE, iso_datetime
+from keelson.functions.parse import DECIMAL_10_4_SHAPE, WHOLE_NUMBER_SHAPE, iso_datetime, json_parses
 from keelson.functions.text import utf8_valid
 from keelson.operators.messages import (event_time_of, parse_once,
                                         path_date, value_fields, value_keys)
@@ -187,7 +187,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """Landed lines that are not valid UTF-8 or not one JSON value, and whether each is
     the last line of its object (a cut-off final line)."""
     reason = (F.when(~utf8_valid(F.col("line")), F.lit("invalid_utf8"))
-              .when(F.try_parse_json(F.col("line").cast("string")).isNull(), F.lit("invalid_json")))
+              .when(~json_parses(F.col("line").cast("string")), F.lit("invalid_json")))
     bad = lines.select("object_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
     last = lines.groupBy("object_name").agg(F.max("line_no").alias("_last"))
     return (bad.join(last, "object_name")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions.parse import json_parses
 from keelson.functions.text import utf8_lenient, utf8_valid
 from keelson.operators.batching import numbered
 from keelson.operators.indexing import with_max_before, with_position
@@ -25,8 +26,7 @@ def preview(value):
 
 def message_preview(messages: DataFrame) -> DataFrame:
     m = messages
-    is_json = F.coalesce(utf8_valid(F.col("value")) &
-                         F.try_parse_json(F.col("value").cast("string")).isNotNull(), F.lit(False))
+    is_json = F.coalesce(utf8_valid(F.col("value")) & json_parses(F.col("value").cast("string")), F.lit(False))
     return m.select("topic", "partition", "offset", key_text(F.col("key")).alias("key_text"),
                     is_json.alias("is_json"), preview(F.col("value")).alias("preview"))
 
