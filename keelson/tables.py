@@ -15,10 +15,12 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     scan is spread round-robin over the cluster's parallelism.  A large table already has
     more splits than cores and is read as it is, without a shuffle."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) read the table as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def exists(spark: SparkSession, root: str, name: str) -> bool:
