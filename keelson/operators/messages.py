@@ -44,6 +44,15 @@ def value_keys(b: Column) -> Column:
     return F.when(ok, F.json_object_keys(s))
 
 
+def value_fields_and_keys(b: Column, names) -> Column:
+    """``struct(f, k)``: the declared fields as text (as ``value_fields``) and the list of
+    top-level keys, from one validity check; NULL when the value is not a JSON object."""
+    s = utf8_strict(b)
+    schema = ", ".join(f"`{n}` string" for n in names)
+    ok = json_parses(s) & F.ltrim(s).startswith("{")
+    return F.when(ok, F.struct(F.from_json(s, schema).alias("f"), F.json_object_keys(s).alias("k")))
+
+
 def event_time_of(b: Column) -> Column:
     """The instant named by a binary value's ``invoicedate`` (ISO text naming a real
     calendar instant), else NULL."""
