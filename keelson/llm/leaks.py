@@ -175,6 +175,11 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     return marked
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without those that hold a benchmark item."""
+    return mark_leaks(docs, benchmark, leaks="benchmark leaks").filter("size(`benchmark leaks`) = 0").select(docs.columns)
+
+
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document: doc_id, item_id, start, length, edits."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")

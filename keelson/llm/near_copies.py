@@ -295,6 +295,16 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                     F.when(F.col("label").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")))
 
 
+def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                        shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies: that with the smallest id.
+
+    Ids are taken to be unique; rows with a null id stay.  All columns are kept."""
+    groups = near_copies(docs, id_column, text_column, shingle, percent)
+    gone = groups.filter(F.col(id_column) != F.col("component_id")).select(id_column)
+    return docs.join(gone, id_column, "left_anti").select(docs.columns)
+
+
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
     return near_copies(spark.read.parquet(f"{root}/documents.parquet"), shingle=3, percent=90)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from keelson.llm.near_copies import near_copies
+from keelson.llm.near_copies import near_copies, without_near_copies
 
 
 def brute_force(docs, shingle, percent):
@@ -72,3 +72,12 @@ def test_large_tile_is_compared_in_blocks(spark, monkeypatch):
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     rows = near_copies(frame, shingle=1, percent=70).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(docs, 1, 70)
+
+
+def test_one_document_of_each_group_stays(spark):
+    docs = made_up_documents(6)
+    frame = spark.createDataFrame([("x", t, i) for i, t in docs] + [("y", "no id", None)], "lang string, text string, doc_id long")
+    kept = without_near_copies(frame)
+    assert kept.columns == frame.columns
+    wanted = {i for i, (_, component) in brute_force(docs, 5, 80).items() if i == component}
+    assert {r.doc_id for r in kept.collect()} == wanted | {None}
