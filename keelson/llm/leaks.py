@@ -23,7 +23,7 @@ from keelson.llm.words import LOWER, NO_LETTER, eight_bytes, text_bytes
 
 Q = 8  # bytes of a q-gram
 EDITS = 0.08  # edits allowed, as a share of the item's length
-SPARE = 8  # q-grams that must be left after all edits, where the item has as many
+SPARE = 8  # q-grams that must be left after all edits
 BLOCK_BYTES = 4 << 20  # of benchmark text held at once
 LEAKS = "array<struct<item_id:bigint,start:bigint,length:bigint,edits:int>>"
 
@@ -59,18 +59,12 @@ class Items:
                 found.append((i, letters))
         texts = [t for _, t in found]
         grams = [eight_bytes(t)[1][:len(t) - Q + 1] for t in texts]
-        every, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_counts=True)
-        edits, least, chosen = [], [], []
-        for t, g in zip(texts, grams):
-            e = min(int(EDITS * len(t)), (len(g) - 1) // Q)
-            # the rarest q-grams suffice: any e edits leave enough of them
-            rare = np.argsort(times[np.searchsorted(every, g)], kind="stable")[:Q * e + SPARE]
-            edits.append(e)
-            least.append(len(rare) - Q * e)
-            chosen.append(rare)
-        item = np.repeat(np.arange(len(texts)), [len(c) for c in chosen])
-        place = np.concatenate([np.zeros(0, np.int64), *chosen])
-        values = np.concatenate([np.zeros(0, np.uint64), *(g[c] for g, c in zip(grams, chosen))])
+        # e edits change Q * e q-grams at most; short items allow fewer edits, so that some are left
+        edits = [min(int(EDITS * len(t)), max(0, len(g) - SPARE) // Q) for t, g in zip(texts, grams)]
+        least = [len(g) - Q * e for g, e in zip(grams, edits)]
+        item = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
+        place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
+        values = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(values, kind="stable")
         known = np.zeros(1 << 20, bool)
         known[Items.slot(values)] = True
