@@ -133,13 +133,18 @@ def tile_members(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "tile long, label long")
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A hashed bitmap for each set, with about two bits for each element of the smallest."""
-    words = 1 << max(0, math.ceil(math.log2(max(1, min(map(len, sets))) / 32)))
-    maps = np.zeros((len(sets), words), np.uint64)
-    for row, s in zip(maps, sets):
-        np.bitwise_or.at(row, (s >> np.uint64(6)) & np.uint64(words - 1), np.uint64(1) << (s & np.uint64(63)))
-    return maps
+def bitmap(elements: np.ndarray) -> np.ndarray:
+    """A hashed bitmap of a set, with about four bits for each element."""
+    bits = np.zeros(1 << max(0, math.ceil(math.log2(max(1, len(elements)) / 16))), np.uint64)
+    place = (elements >> np.uint64(6)) & np.uint64(len(bits) - 1)
+    np.bitwise_or.at(bits, place, np.uint64(1) << (elements & np.uint64(63)))
+    return bits
+
+
+def one_width(maps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps as rows of a table, folded to the width of the smallest."""
+    width = min(map(len, maps))
+    return np.stack([np.bitwise_or.reduce(m.reshape(-1, width), 0) for m in maps])
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -150,8 +155,10 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def candidates(i: int, others: np.ndarray, sizes: np.ndarray, maps: np.ndarray, percent: int) -> np.ndarray:
-    """Those of ``others`` that set i may be similar to, the likeliest first."""
+def possible(i: int, first: int, apart: np.ndarray, sizes: np.ndarray, maps: np.ndarray, percent: int) -> np.ndarray:
+    """Those of the sets from ``first`` on that are ``apart`` from set i and, by their bitmaps,
+    may be similar to it; the likeliest first."""
+    others = first + np.flatnonzero(apart)
     a, b = sizes[i], sizes[others]
     only_a = np.bitwise_count(maps[i] & ~maps[others]).sum(1, dtype=np.int64)
     only_b = np.bitwise_count(maps[others] & ~maps[i]).sum(1, dtype=np.int64)
@@ -160,30 +167,50 @@ def candidates(i: int, others: np.ndarray, sizes: np.ndarray, maps: np.ndarray,
     return others[able][np.argsort(-overlap[able], kind="stable")]
 
 
-def tile_links(labels: list[int], groups: list[int], blocks: list[int], sets: list[np.ndarray],
-               percent: int) -> list[tuple[int, int]]:
-    """Links that connect the groups of a tile as far as its sets are similar.
-
-    Members of one group count as connected.  A tile of two different blocks compares
-    across the blocks only; the members of each meet in a tile of their own."""
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    labels, groups, blocks, sets = ([x[i] for i in order] for x in (labels, groups, blocks, sets))
-    sizes, maps = np.array([len(s) for s in sets], np.int64), bitmaps(sets)
-    names = {g: n for n, g in enumerate(dict.fromkeys(groups))}
-    group, block = np.array([names[g] for g in groups]), np.array(blocks)
-    across, links = len(set(blocks)) > 1, []
-    for i in range(1, len(sets)):
-        first = int(np.searchsorted(sizes, -(-percent * sizes[i] // 100)))
-        apart = group[first:i] != group[i]
-        if across:
-            apart &= block[first:i] != block[i]
-        if not apart.any():
-            continue
-        for j in candidates(i, first + np.flatnonzero(apart), sizes, maps, percent):
-            if group[i] != group[j] and similar(sets[i], sets[j], percent):
-                links.append((labels[i], labels[j]))
-                group[group == group[i]] = group[j]
-    return links
+class Tile:
+    """The sets that meet in a tile, ordered by size.
+
+    Sets of one group count as connected.  A tile of two different blocks compares across
+    the blocks only; the sets of each block meet in a tile of their own."""
+
+    def __init__(self, groups: tuple[int, ...], blocks: tuple[int, ...], sizes: tuple[int, ...],
+                 maps: list[np.ndarray], percent: int):
+        self.order = np.argsort(sizes, kind="stable")
+        names = {g: n for n, g in enumerate(dict.fromkeys(groups))}
+        self.group = np.array([names[g] for g in groups])[self.order]
+        self.block = np.array(blocks)[self.order]
+        self.sizes = np.array(sizes, np.int64)[self.order]
+        self.maps, self.percent = one_width(maps)[self.order], percent
+        self.across = len(set(blocks)) > 1
+
+    def pairs(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the smaller sets of other groups that it may be similar to."""
+        for i in range(1, len(self.sizes)):
+            first = int(np.searchsorted(self.sizes, -(-self.percent * self.sizes[i] // 100)))
+            apart = self.group[first:i] != self.group[i]
+            if self.across:
+                apart &= self.block[first:i] != self.block[i]
+            if apart.any():
+                yield i, possible(i, first, apart, self.sizes, self.maps, self.percent)
+
+    def hopeful(self) -> np.ndarray:
+        """The sets that may be similar to one of another group, by their bitmaps."""
+        found = np.zeros(len(self.sizes), bool)
+        for i, others in self.pairs():
+            found[others] = True
+            found[i] |= len(others) > 0
+        return np.sort(self.order[found])
+
+    def links(self, labels: tuple[int, ...], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+        """Links that connect the groups as far as their sets are similar."""
+        found = []
+        for i, others in self.pairs():
+            for j in others:
+                x, y = self.order[i], self.order[j]
+                if self.group[i] != self.group[j] and similar(sets[x], sets[y], self.percent):
+                    found.append((labels[x], labels[y]))
+                    self.group[self.group == self.group[i]] = self.group[j]
+        return found
 
 
 def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -213,29 +240,85 @@ def links_to_leads(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
             .select("label", "lead", "text", "lead_text").mapInArrow(run, "a long, b long"))
 
 
-def links_in_tiles(members: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links between the groups that meet in a tile; rows (tile, one, other, block, label,
-    component, text) of one tile lie together."""
+TILE = ["tile", "one", "other"]
+
+
+def side_by_side(members: DataFrame) -> DataFrame:
+    return members.repartition(*TILE).sortWithinPartitions(*TILE)
+
+
+def hopeful_members(members: DataFrame, percent: int) -> DataFrame:
+    """The rows (tile, one, other, block, label, component, size, bits) of sets that may be
+    similar to one of another component in their tile."""
+    names = ["tile", "one", "other", "block", "label", "component"]
+
     def rows(batches):
         for batch in batches:
-            for piece in slices(batch, "text"):
-                sets = shingle_hashes(*hashed_words(piece.column("text")), shingle)
-                columns = [piece.column(c).to_pylist() for c in ("tile", "one", "other", "label", "component", "block")]
-                yield from zip(zip(*columns[:3]), *columns[3:], sets)
+            yield from zip(*(batch.column(c).to_pylist() for c in [*names, "size", "bits"]))
+
+    def run(batches):
+        found = []
+        for _, tile in groupby(rows(batches), key=lambda r: r[:3]):
+            tile = list(tile)
+            *_, blocks, _, groups, sizes, bits = zip(*tile)
+            if len(set(groups)) > 1:
+                maps = [np.frombuffer(b, np.uint64) for b in bits]
+                found += [tile[i][:6] for i in Tile(groups, blocks, sizes, maps, percent).hopeful()]
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in found], schema)
+                found = []
+        yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in found], schema)
+
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    schema = pa.schema(list(zip(names, kinds)))
+    return side_by_side(members.select(*names, "size", "bits")).mapInArrow(
+        run, "tile long, one int, other int, block int, label long, component long")
+
+
+def links_in_tiles(members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between the components that meet in a tile, from rows (tile, one, other, block,
+    label, component, text)."""
+    def rows(batches):
+        for piece, sets in _sets(batches, "text", shingle):
+            columns = [piece.column(c).to_pylist() for c in (*TILE, "block", "label", "component")]
+            yield from zip(zip(*columns[:3]), *columns[3:], sets)
 
     def run(batches):
         found = []
         for _, tile in groupby(rows(batches), key=lambda r: r[0]):
-            _, labels, groups, blocks, sets = zip(*tile)
+            _, blocks, labels, groups, sets = zip(*tile)
             if len(set(groups)) > 1:
-                found += tile_links(labels, groups, blocks, sets, percent)
+                maps = [bitmap(s) for s in sets]
+                found += Tile(groups, blocks, tuple(map(len, sets)), maps, percent).links(labels, sets)
             if len(found) > 10_000:
                 yield _links(found)
                 found = []
         yield _links(found)
 
-    return (members.repartition("tile", "one", "other").sortWithinPartitions("tile", "one", "other")
-            .mapInArrow(run, "a long, b long"))
+    return side_by_side(members.select(*TILE, "block", "label", "component", "text")).mapInArrow(run, "a long, b long")
+
+
+def likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id may be in ``ids``: all that are, and few others.
+
+    The ids set bits of a map of fixed size (2 MB), which every task gets.  So the texts of
+    most other rows are left out before any shuffle."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(1 << 24))
+    word, mask = F.shiftright(bit, 6), F.expr("shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))")
+    bits = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    return (docs.withColumns({"word": word, "mask": mask}).join(F.broadcast(bits), "word")
+            .filter(F.col("bits").bitwiseAND(F.col("mask")) != 0).drop("word", "bits", "mask"))
+
+
+def with_bitmaps(texts: DataFrame, shingle: int) -> DataFrame:
+    """(label, lead, text) with the size and the bitmap of each set."""
+    def run(batches):
+        for piece, sets in _sets(batches, "text", shingle):
+            yield pa.RecordBatch.from_arrays(
+                [*piece.columns, pa.array([len(s) for s in sets], pa.int64()), pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
+                ["label", "lead", "text", "size", "bits"])
+
+    return texts.mapInArrow(run, "label long, lead long, text string, size long, bits binary")
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -264,25 +347,26 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     leads = shared.groupBy("label").agg(F.min("lead").alias("lead"))
     chosen = labelled.groupBy("label").agg(F.min("id").alias("id"))
-    texts = written(docs.join(chosen.join(leads, "label"), "id").select("label", "lead", "text"), "tile-texts")
+    wanted = written(chosen.join(leads, "label"), "tile-labels")
+    found = likely(docs, wanted.select("id")).join(wanted, "id").select("label", "lead", "text")
+    texts = written(with_bitmaps(found.dropDuplicates(["label"]), shingle), "tile-texts")
 
-    links = written(links_to_leads(texts.dropDuplicates(["label"]), shingle, percent), "links")
+    links = written(links_to_leads(texts, shingle, percent), "links")
     joined = components(links)
-    members = (texts.select("label", F.length("text").alias("size")).dropDuplicates(["label"])
+    members = (texts.select("label", "size", "bits", F.length("text").alias("length"))
                .join(joined.withColumnRenamed("node", "label"), "label", "left")
-               .select("label", "size", F.coalesce("component", "label").alias("component")))
+               .withColumn("component", F.coalesce("component", "label")))
     met = shared.select("tile", "label").join(members, "label")
     open_tiles = (met.groupBy("tile")
                   .agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
-                       F.ceil(F.sum("size") / TILE_BYTES).cast("int").alias("blocks"))
+                       F.ceil(F.sum("length") / TILE_BYTES).cast("int").alias("blocks"))
                   .filter("lowest <> highest").select("tile", "blocks"))
-    own = F.pmod(F.xxhash64("label"), F.col("blocks")).cast("int")
-    dealt = (met.join(open_tiles, "tile").withColumn("block", own)
+    dealt = (met.join(open_tiles, "tile")
+             .withColumn("block", F.pmod(F.xxhash64("label"), F.col("blocks")).cast("int"))
              .withColumn("mate", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("tile", F.least("block", "mate").alias("one"), F.greatest("block", "mate").alias("other"),
-                     "block", "label", "component"))
-    more = written(links_in_tiles(dealt.join(texts.select("label", "text").dropDuplicates(["label"]), "label"),
-                                  shingle, percent), "links")
+             .withColumns({"one": F.least("block", "mate"), "other": F.greatest("block", "mate")}))
+    hopeful = written(hopeful_members(dealt, percent), "hopeful")
+    more = written(links_in_tiles(hopeful.join(texts.select("label", "text"), "label"), shingle, percent), "links")
     if not more.isEmpty():
         joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
