@@ -236,7 +236,7 @@ def links_to_leads(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
                 yield _links(found)
 
     leads = texts.filter("label = lead").select("lead", F.col("text").alias("lead_text"))
-    return (texts.filter("label <> lead").join(leads, "lead")
+    return (texts.filter("label <> lead").join(leads.hint("merge"), "lead")
             .select("label", "lead", "text", "lead_text").mapInArrow(run, "a long, b long"))
 
 
@@ -311,9 +311,12 @@ def likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def with_bitmaps(texts: DataFrame, shingle: int) -> DataFrame:
-    """(label, lead, text) with the size and the bitmap of each set."""
+    """(label, lead, text) with the size and the bitmap of each set.  Rows whose text has
+    another label, as when an id has several texts, are left out."""
     def run(batches):
         for piece, sets in _sets(batches, "text", shingle):
+            own = [n for n, label in enumerate(piece.column("label").to_pylist()) if set_label(sets[n]) == label]
+            piece, sets = piece.take(pa.array(own, pa.int64())), [sets[n] for n in own]
             yield pa.RecordBatch.from_arrays(
                 [*piece.columns, pa.array([len(s) for s in sets], pa.int64()), pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
                 ["label", "lead", "text", "size", "bits"])
@@ -348,8 +351,10 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     leads = shared.groupBy("label").agg(F.min("lead").alias("lead"))
     chosen = labelled.groupBy("label").agg(F.min("id").alias("id"))
     wanted = written(chosen.join(leads, "label"), "tile-labels")
-    found = likely(docs, wanted.select("id")).join(wanted, "id").select("label", "lead", "text")
-    texts = written(with_bitmaps(found.dropDuplicates(["label"]), shingle), "tile-texts")
+    # The joins that ship texts are merge joins at every size; rows stay dealt by id for the next step.
+    found = (likely(docs, wanted.select("id")).join(wanted.hint("merge"), "id")
+             .withColumn("hash", F.xxhash64("text")).dropDuplicates(["id", "label", "hash"]))
+    texts = written(with_bitmaps(found.select("label", "lead", "text"), shingle), "tile-texts")
 
     links = written(links_to_leads(texts, shingle, percent), "links")
     joined = components(links)
@@ -366,7 +371,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
              .withColumn("mate", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"one": F.least("block", "mate"), "other": F.greatest("block", "mate")}))
     hopeful = written(hopeful_members(dealt, percent), "hopeful")
-    more = written(links_in_tiles(hopeful.join(texts.select("label", "text"), "label"), shingle, percent), "links")
+    more = written(links_in_tiles(hopeful.join(texts.select("label", "text").hint("merge"), "label"), shingle, percent), "links")
     if not more.isEmpty():
         joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 

@@ -66,6 +66,13 @@ def test_repeated_rows_and_empty_table(spark):
     assert near_copies(frame.limit(0)).collect() == []
 
 
+def test_an_id_with_several_texts(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, long), (1, "other words that are no copy of anything"), (2, long + " end"), (2, "few words")]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(1, 4, 1), (1, 96, 1), (2, 1, 2), (2, 97, 1)]
+
+
 def test_large_tile_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("keelson.llm.near_copies.TILE_BYTES", 2000)
     docs = made_up_documents(5)
