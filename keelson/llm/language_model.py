@@ -112,10 +112,11 @@ def seat(customers: np.ndarray, opens: np.ndarray, less: float, rng: np.random.G
 def sample_restaurants(cells: np.ndarray, counts: np.ndarray, width: int, seed: int = 1) -> np.ndarray:
     """Averaged predictive probabilities of each dish (column) after each context (row)."""
     rng = np.random.default_rng(seed)
-    context, dish = cells // width, cells % width
+    context, dish = (x.astype(np.int32) for x in np.divmod(cells, width))  # in the order of contexts
+    begins = np.searchsorted(context, np.arange(CONTEXTS + 1))
     less, total = discount(counts), np.bincount(context, counts, CONTEXTS)
     tables = np.ones(len(cells), np.int64)
-    parent_tables, mean = np.ones(width), np.zeros((CONTEXTS, width))
+    parent_tables, mean = np.ones(width), np.zeros((CONTEXTS, width), np.float32)
     for sweep in range(SWEEPS):
         sent = np.bincount(dish, tables, width).astype(np.int64)  # customers of the parent
         parent_less = discount(sent)
@@ -127,11 +128,12 @@ def sample_restaurants(cells: np.ndarray, counts: np.ndarray, width: int, seed:
                   + (STRENGTH + parent_less * parent_tables.sum()) / width) / (STRENGTH + sent.sum())
         new = STRENGTH + less * np.bincount(context, tables, CONTEXTS)
         tables = seat(counts, new[context] * parent[dish], less, rng)
-        if sweep >= FIRST_KEPT:
-            new = STRENGTH + less * np.bincount(context, tables, CONTEXTS)
-            now = new[:, None] * parent
-            np.add.at(now, (context, dish), counts - less * tables)
-            mean += now / (STRENGTH + total)[:, None] / (SWEEPS - FIRST_KEPT)
+        if sweep < FIRST_KEPT:
+            continue
+        for c, (a, b) in enumerate(zip(begins, begins[1:])):
+            now = (STRENGTH + less * tables[a:b].sum()) * parent
+            now[dish[a:b]] += counts[a:b] - less * tables[a:b]
+            mean[c] += now / ((STRENGTH + total[c]) * (SWEEPS - FIRST_KEPT))
     return mean
 
 
@@ -187,7 +189,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     found["rare_score"] = np.log10(by_count)
     named = spark.createDataFrame(found[["count", "rare_score"]], "count long, rare_score double")
     return LanguageModel(rare.join(named, "count").select("word", "count", "rare_score"), shortlist,
-                         np.log10(predicted).astype(np.float32), top["count"].to_numpy(np.int64),
+                         np.log10(predicted, out=predicted), top["count"].to_numpy(np.int64),
                          int(total), int(kinds), float(np.log10(unseen)))
 
 

@@ -35,7 +35,7 @@ def test_probabilities_of_a_context_sum_to_one():
     width = 50
     cells = np.sort(rng.choice(lm.CONTEXTS * width, 900, replace=False))
     predicted = lm.sample_restaurants(cells, rng.integers(1, 5000, 900), width)
-    assert predicted.min() > 0 and np.allclose(predicted.sum(1), 1)
+    assert predicted.min() > 0 and np.allclose(predicted.sum(1), 1, atol=1e-5)
     counts, kinds = np.array([1, 2, 7, 100]), np.array([50, 20, 5, 1])
     known, unseen = lm.rare_probabilities(counts, kinds)
     assert (known * kinds).sum() + unseen == pytest.approx(1) and (np.diff(known) > 0).all()
