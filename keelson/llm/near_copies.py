@@ -17,7 +17,7 @@ thousands of near copies costs about one comparison for each, not one for each p
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -30,6 +30,7 @@ from keelson.llm.store import written
 from keelson.llm.words import hashed_words, mix, shingle_hashes, slices
 
 BAND = 1.5  # largest over smallest size of a band
+ROUNDS = 3  # in which each set is compared with its likeliest mate only
 TILE_BYTES = 4 << 20  # text that one side of a tile holds at most, on average
 
 
@@ -155,16 +156,18 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def possible(i: int, first: int, apart: np.ndarray, sizes: np.ndarray, maps: np.ndarray, percent: int) -> np.ndarray:
+def possible(i: int, first: int, apart: np.ndarray, sizes: np.ndarray, maps: np.ndarray,
+             percent: int) -> tuple[np.ndarray, float]:
     """Those of the sets from ``first`` on that are ``apart`` from set i and, by their bitmaps,
-    may be similar to it; the likeliest first."""
+    may be similar to it, the likeliest first; and how similar that one is at most."""
     others = first + np.flatnonzero(apart)
     a, b = sizes[i], sizes[others]
     only_a = np.bitwise_count(maps[i] & ~maps[others]).sum(1, dtype=np.int64)
     only_b = np.bitwise_count(maps[others] & ~maps[i]).sum(1, dtype=np.int64)
     overlap = np.minimum(a - only_a, b - only_b)
-    able = 100 * overlap >= percent * (a + b - overlap)
-    return others[able][np.argsort(-overlap[able], kind="stable")]
+    share = overlap / (a + b - overlap)
+    able = np.flatnonzero(100 * overlap >= percent * (a + b - overlap))
+    return others[able[np.argsort(-share[able], kind="stable")]], float(share.max())
 
 
 class Tile:
@@ -183,7 +186,7 @@ class Tile:
         self.maps, self.percent = one_width(maps)[self.order], percent
         self.across = len(set(blocks)) > 1
 
-    def pairs(self) -> Iterator[tuple[int, np.ndarray]]:
+    def pairs(self) -> Iterator[tuple[int, np.ndarray, float]]:
         """Each set with the smaller sets of other groups that it may be similar to."""
         for i in range(1, len(self.sizes)):
             first = int(np.searchsorted(self.sizes, -(-self.percent * self.sizes[i] // 100)))
@@ -191,12 +194,12 @@ class Tile:
             if self.across:
                 apart &= self.block[first:i] != self.block[i]
             if apart.any():
-                yield i, possible(i, first, apart, self.sizes, self.maps, self.percent)
+                yield i, *possible(i, first, apart, self.sizes, self.maps, self.percent)
 
     def hopeful(self) -> np.ndarray:
         """The sets that may be similar to one of another group, by their bitmaps."""
         found = np.zeros(len(self.sizes), bool)
-        for i, others in self.pairs():
+        for i, others, _ in self.pairs():
             found[others] = True
             found[i] |= len(others) > 0
         return np.sort(self.order[found])
@@ -204,7 +207,7 @@ class Tile:
     def links(self, labels: tuple[int, ...], sets: list[np.ndarray]) -> list[tuple[int, int]]:
         """Links that connect the groups as far as their sets are similar."""
         found = []
-        for i, others in self.pairs():
+        for i, others, _ in self.pairs():
             for j in others:
                 x, y = self.order[i], self.order[j]
                 if self.group[i] != self.group[j] and similar(sets[x], sets[y], self.percent):
@@ -218,61 +221,77 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
         [pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
-def links_to_leads(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links between each set and the lead of its tiles, where they are similar."""
+def links_to_nearest(texts: DataFrame, nearest: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between each set and the one in ``nearest`` (label, mate), where they are similar."""
     def run(batches):
-        lead, lead_set = None, None
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                sets = shingle_hashes(*hashed_words(piece.column("text")), shingle)
-                labels, leads = piece.column("label").to_pylist(), piece.column("lead").to_pylist()
-                found = []
-                for i, s in enumerate(sets):
-                    if leads[i] != lead:
-                        lead = leads[i]
-                        lead_set = shingle_hashes(*hashed_words(piece.column("lead_text").slice(i, 1)), shingle)[0]
-                    if similar(s, lead_set, percent):
-                        found.append((labels[i], lead))
-                yield _links(found)
-
-    leads = texts.filter("label = lead").select("lead", F.col("text").alias("lead_text"))
-    return (texts.filter("label <> lead").join(leads.hint("merge"), "lead")
-            .select("label", "lead", "text", "lead_text").mapInArrow(run, "a long, b long"))
+        mate, mate_set = None, None
+        for piece, sets in _sets(batches, "text", shingle):
+            labels, mates = piece.column("label").to_pylist(), piece.column("mate").to_pylist()
+            found = []
+            for i, s in enumerate(sets):
+                if mates[i] != mate:
+                    mate = mates[i]
+                    mate_set = shingle_hashes(*hashed_words(piece.column("mate_text").slice(i, 1)), shingle)[0]
+                if similar(s, mate_set, percent):
+                    found.append((labels[i], mate))
+            yield _links(found)
+
+    text = texts.select("label", "text")
+    mates = text.select(F.col("label").alias("mate"), F.col("text").alias("mate_text"))
+    return (text.join(nearest.hint("merge"), "label").join(mates.hint("merge"), "mate")
+            .select("label", "mate", "text", "mate_text").mapInArrow(run, "a long, b long"))
 
 
 TILE = ["tile", "one", "other"]
+MEMBER = [*TILE, "block", "label", "component", "size", "bits"]
 
 
 def side_by_side(members: DataFrame) -> DataFrame:
     return members.repartition(*TILE).sortWithinPartitions(*TILE)
 
 
-def hopeful_members(members: DataFrame, percent: int) -> DataFrame:
-    """The rows (tile, one, other, block, label, component, size, bits) of sets that may be
-    similar to one of another component in their tile."""
-    names = ["tile", "one", "other", "block", "label", "component"]
-
-    def rows(batches):
-        for batch in batches:
-            yield from zip(*(batch.column(c).to_pylist() for c in [*names, "size", "bits"]))
+def in_tiles(members: DataFrame, percent: int, look: Callable[[list, Tile], list[tuple]], kinds: dict[str, pa.DataType],
+             schema: str) -> DataFrame:
+    """What ``look`` finds in each tile of several components, by the bitmaps of its sets.
 
+    ``members`` has tile, one, other, block, label, component, size and bits."""
     def run(batches):
+        rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in MEMBER)))
+        pack = lambda found: pa.RecordBatch.from_arrays(
+            [pa.array([r[n] for r in found], k) for n, k in enumerate(kinds.values())], list(kinds))
         found = []
-        for _, tile in groupby(rows(batches), key=lambda r: r[:3]):
+        for _, tile in groupby(rows, key=lambda r: r[:3]):
             tile = list(tile)
             *_, blocks, _, groups, sizes, bits = zip(*tile)
             if len(set(groups)) > 1:
-                maps = [np.frombuffer(b, np.uint64) for b in bits]
-                found += [tile[i][:6] for i in Tile(groups, blocks, sizes, maps, percent).hopeful()]
+                found += look(tile, Tile(groups, blocks, sizes, [np.frombuffer(b, np.uint64) for b in bits], percent))
             if len(found) > 10_000:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in found], schema)
+                yield pack(found)
                 found = []
-        yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in found], schema)
+        yield pack(found)
+
+    return side_by_side(members.select(*MEMBER)).mapInArrow(run, schema)
 
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-    schema = pa.schema(list(zip(names, kinds)))
-    return side_by_side(members.select(*names, "size", "bits")).mapInArrow(
-        run, "tile long, one int, other int, block int, label long, component long")
+
+def nearest_mates(members: DataFrame, percent: int) -> DataFrame:
+    """(label, mate): for each set the likeliest similar one of all its tiles."""
+    def look(tile, sets):
+        return [(tile[sets.order[i]][4], tile[sets.order[others[0]]][4], share)
+                for i, others, share in sets.pairs() if len(others)]
+
+    kinds = {"label": pa.int64(), "mate": pa.int64(), "share": pa.float64()}
+    return (in_tiles(members, percent, look, kinds, "label long, mate long, share double")
+            .groupBy("label").agg(F.max_by("mate", F.struct("share", "mate")).alias("mate")))
+
+
+def hopeful_members(members: DataFrame, percent: int) -> DataFrame:
+    """The members that may be similar to one of another component in their tile."""
+    def look(tile, sets):
+        return [tile[i][:6] for i in sets.hopeful()]
+
+    kinds = dict(zip(MEMBER, [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]))
+    return in_tiles(members, percent, look, kinds,
+                    "tile long, one int, other int, block int, label long, component long")
 
 
 def links_in_tiles(members: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -311,7 +330,7 @@ def likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def with_bitmaps(texts: DataFrame, shingle: int) -> DataFrame:
-    """(label, lead, text) with the size and the bitmap of each set.  Rows whose text has
+    """(label, text) with the size and the bitmap of each set.  Rows whose text has
     another label, as when an id has several texts, are left out."""
     def run(batches):
         for piece, sets in _sets(batches, "text", shingle):
@@ -319,9 +338,23 @@ def with_bitmaps(texts: DataFrame, shingle: int) -> DataFrame:
             piece, sets = piece.take(pa.array(own, pa.int64())), [sets[n] for n in own]
             yield pa.RecordBatch.from_arrays(
                 [*piece.columns, pa.array([len(s) for s in sets], pa.int64()), pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
-                ["label", "lead", "text", "size", "bits"])
+                ["label", "text", "size", "bits"])
+
+    return texts.mapInArrow(run, "label long, text string, size long, bits binary")
+
 
-    return texts.mapInArrow(run, "label long, lead long, text string, size long, bits binary")
+def dealt(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of each tile with several components, dealt into blocks that meet pairwise,
+    so that a tile of any size is compared by many tasks with bounded memory each."""
+    met = shared.join(sets, "label")
+    tiles = (met.groupBy("tile")
+             .agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
+                  F.ceil(F.sum("length") / TILE_BYTES).cast("int").alias("blocks"))
+             .filter("lowest <> highest").select("tile", "blocks"))
+    return (met.join(tiles, "tile")
+            .withColumn("block", F.pmod(F.xxhash64("label"), F.col("blocks")).cast("int"))
+            .withColumn("mate", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"one": F.least("block", "mate"), "other": F.greatest("block", "mate")}))
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -341,36 +374,34 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     tile = Window.partitionBy("tile")
     in_tile = (tile_members(docs, shingle, percent)
-               .withColumns({"lead": F.min("label").over(tile), "last": F.max("label").over(tile),
+               .withColumns({"first": F.min("label").over(tile), "last": F.max("label").over(tile),
                              "all": F.bit_xor(F.xxhash64("label")).over(tile)})
-               .filter("lead <> last"))
+               .filter("first <> last"))
     # tiles with the same members are one tile
-    shared = written(in_tile.select(F.xxhash64("lead", "last", "all").alias("tile"), "label", "lead").distinct(),
-                     "shared-tiles")
+    shared = written(in_tile.select(F.xxhash64("first", "last", "all").alias("tile"), "label").distinct(), "shared-tiles")
 
-    leads = shared.groupBy("label").agg(F.min("lead").alias("lead"))
     chosen = labelled.groupBy("label").agg(F.min("id").alias("id"))
-    wanted = written(chosen.join(leads, "label"), "tile-labels")
+    wanted = written(chosen.join(shared.select("label").distinct(), "label"), "tile-labels")
     # The joins that ship texts are merge joins at every size; rows stay dealt by id for the next step.
     found = (likely(docs, wanted.select("id")).join(wanted.hint("merge"), "id")
              .withColumn("hash", F.xxhash64("text")).dropDuplicates(["id", "label", "hash"]))
-    texts = written(with_bitmaps(found.select("label", "lead", "text"), shingle), "tile-texts")
-
-    links = written(links_to_leads(texts, shingle, percent), "links")
-    joined = components(links)
-    members = (texts.select("label", "size", "bits", F.length("text").alias("length"))
-               .join(joined.withColumnRenamed("node", "label"), "label", "left")
-               .withColumn("component", F.coalesce("component", "label")))
-    met = shared.select("tile", "label").join(members, "label")
-    open_tiles = (met.groupBy("tile")
-                  .agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
-                       F.ceil(F.sum("length") / TILE_BYTES).cast("int").alias("blocks"))
-                  .filter("lowest <> highest").select("tile", "blocks"))
-    dealt = (met.join(open_tiles, "tile")
-             .withColumn("block", F.pmod(F.xxhash64("label"), F.col("blocks")).cast("int"))
-             .withColumn("mate", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumns({"one": F.least("block", "mate"), "other": F.greatest("block", "mate")}))
-    hopeful = written(hopeful_members(dealt, percent), "hopeful")
+    texts = written(with_bitmaps(found.select("label", "text"), shingle), "tile-texts")
+
+    # First each set meets its likeliest mate of another group, which joins most groups; then
+    # all sets that may still link two groups meet.
+    sets = texts.select("label", "size", "bits", F.length("text").alias("length"))
+    grouped, joined = sets.withColumn("component", F.col("label")), None
+    for _ in range(ROUNDS):
+        nearest = written(nearest_mates(dealt(shared, grouped), percent), "nearest")
+        links = written(links_to_nearest(texts, nearest, shingle, percent), "links")
+        if joined is not None:
+            if links.isEmpty():
+                break
+            links = links.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        joined = components(links)
+        grouped = (sets.join(joined.withColumnRenamed("node", "label"), "label", "left")
+                   .withColumn("component", F.coalesce("component", "label")))
+    hopeful = written(hopeful_members(dealt(shared, grouped), percent), "hopeful")
     more = written(links_in_tiles(hopeful.join(texts.select("label", "text").hint("merge"), "label"), shingle, percent), "links")
     if not more.isEmpty():
         joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
