@@ -56,19 +56,29 @@ def pound_price(s: Column) -> Column:
 
 
 
+END_MARK = "~end~"
+
+
+def _with_mark(text: Column) -> Column:
+    """The text and a mark as the two elements of one JSON array.  The parser stops after the
+    first complete value; anything that trails the text keeps the mark from its place."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def _mark_in_place(pair: Column) -> Column:
+    mark = F.try_variant_get(pair, "$[1]", "string") == F.lit(END_MARK)
+    return F.coalesce(mark & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.lit(False))
+
+
 def json_parses(text: Column) -> Column:
-    """Whether text is exactly one JSON value.  The variant parser stops after the first
-    complete value, so an object or array must also end the text (nothing trails it)."""
-    t = F.trim(text, F.lit(" \t\r\n"))
-    closes = (F.when(t.startswith("{"), t.endswith("}"))
-              .when(t.startswith("["), t.endswith("]"))
-              .otherwise(F.lit(True)))
-    return F.coalesce(F.try_parse_json(text).isNotNull() & closes, F.lit(False))
+    """Whether text is exactly one JSON value, with nothing but white space around it."""
+    return _mark_in_place(_with_mark(text))
 
 
 def json_object(text: Column) -> Column:
-    """Text parsed as a JSON object: a map of top-level keys to variant values, else NULL."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    """Text that is exactly one JSON object, as a map of its keys to variant values, else NULL."""
+    pair = _with_mark(text)
+    return F.when(_mark_in_place(pair), F.try_variant_get(pair, "$[0]", "map<string,variant>"))
 
 
 

@@ -3,7 +3,7 @@ reports and copying the drops into the lake."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson import tables
@@ -71,7 +71,8 @@ def transaction_drops_load(spark: SparkSession, root: str) -> DataFrame:
     typed = _typed(drop_records(spark, root), strict=False)
     base = f"{new_run_dir(spark, 'transaction_drops_load')}/transactions_drops"
     typed.withColumn("fits", F.col("reason").isNull()).write.mode("overwrite").partitionBy("fits").parquet(base)
-    return spark.read.parquet(f"{base}/fits=true").select("file_name", "record_no", *FIELDS)
+    written = typed.withColumn("fits", F.lit(True)).schema  # known even when no record fits
+    return spark.read.schema(written).parquet(base).where("fits").select("file_name", "record_no", *FIELDS)
 
 
 def strict_drop_load(spark: SparkSession, root: str) -> DataFrame:
@@ -103,6 +104,11 @@ def currency_cleanup(spark: SparkSession, root: str) -> DataFrame:
     return raw.select("raw", pound_price(F.col("raw")).alias("price"))
 
 
+def data_records(body: Column) -> Column:
+    """Records of a CSV body without its header; an empty body has none."""
+    return F.greatest(F.size(fs.csv_records(body)) - 1, F.lit(0)).cast("long")
+
+
 def lake_copy(spark: SparkSession, root: str) -> DataFrame:
     """Copy each drop file into the lake unchanged and verify record counts.
 
@@ -120,9 +126,8 @@ def lake_copy(spark: SparkSession, root: str) -> DataFrame:
     copied = spark.read.schema("value string, source_file string").text(target, wholetext=True)
     copied_counts = copied.join(sf.select(F.col("file_name").alias("source_file"), "delimiter"), "source_file") \
         .select(F.col("source_file").alias("file_name"),
-                (F.size(fs.csv_records(F.col("value"))) - 1).cast("long").alias("copied_records"))
-    source_counts = sf.select("file_name", (F.size(fs.csv_records(F.col("body"))) - 1).cast("long")
-                              .alias("source_records"))
+                data_records(F.col("value")).alias("copied_records"))
+    source_counts = sf.select("file_name", data_records(F.col("body")).alias("source_records"))
     out = source_counts.join(copied_counts, "file_name", "left") \
         .select("file_name", "source_records", F.coalesce("copied_records", F.lit(0)).alias("copied_records"))
     out.write.mode("overwrite").parquet(f"{base}/copy_check")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions.parse import json_parses
+
 BOM = "﻿"
 
 # One CSV record: quoted sections (which may hold delimiters, doubled quotes and line
@@ -38,7 +40,7 @@ def json_array_elements(body: Column) -> Column:
     the body is anything else (object, scalar, truncated, or an array with non-objects)."""
     arr = F.from_json(strip_bom(body), "array<string>")
     ok = arr.isNotNull() & F.forall(
-        arr, lambda e: F.ltrim(e).startswith("{") & F.try_parse_json(e).isNotNull())
+        arr, lambda e: F.ltrim(e).startswith("{") & json_parses(e))
     return F.when(F.ltrim(strip_bom(body)).startswith("[") & ok, arr)
 
 
@@ -62,12 +64,14 @@ def csv_records(body: Column) -> Column:
 
 def _field_pattern(delim: Column) -> Column:
     d = F.regexp_replace(delim, r"([\\^$.|?*+()\[\]{}-])", r"\\$1")
-    return F.concat(F.lit("(?:^|"), d, F.lit(r')("(?:[^"]++|"")*+"|[^'), d, F.lit("]*+)"))
+    return F.concat(d, F.lit(r'("(?:[^"]++|"")*+"|[^'), d, F.lit("]*+)"))
 
 
 def csv_fields(record: Column, delim: Column) -> Column:
-    """A CSV record split into its field texts, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(record, _field_pattern(delim), 1)
+    """A CSV record split into its field texts, quotes removed and doubled quotes undone.
+
+    A delimiter is put in front, so that every field, the first and empty ones too, follows one."""
+    raw = F.regexp_extract_all(F.concat(delim, record), _field_pattern(delim), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
@@ -100,10 +104,15 @@ def csv_field(header: Column, fields: Column, name: str) -> Column:
 
 def csv_value_json(header: Column, fields: Column) -> Column:
     """JSON object of a record's fields under the header names as written, in file order;
-    empty or missing fields are null."""
-    vals = F.transform(header, lambda h, i: F.try_element_at(fields, (i + 1).cast("int")))
-    vals = F.transform(vals, lambda v: F.when(v != F.lit(""), v))
-    return F.to_json(F.map_from_arrays(header, vals), {"ignoreNullFields": "false"})
+    empty or missing fields are null.  Of columns with one name the first counts."""
+    def entry(h, i):
+        v = F.try_element_at(fields, (i + 1).cast("int"))
+        return F.struct(h.alias("k"), F.when(v != F.lit(""), v).alias("v"),
+                        (F.array_position(header, h) == i + 1).alias("first"))
+
+    entries = F.filter(F.transform(header, entry), lambda e: e["first"])
+    return F.to_json(F.map_from_entries(F.transform(entries, lambda e: F.struct(e["k"], e["v"]))),
+                     {"ignoreNullFields": "false"})
 
 
 def json_rows(files: DataFrame) -> DataFrame:

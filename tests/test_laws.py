@@ -51,7 +51,7 @@ def test_bounded_dedup_keeps_one_copy_within_the_horizon(spark, scratch):
     rows = [(b"k", b"v1", "t", 0, 1, dt.datetime(2023, 1, 1, 0, 0, 0), 0),
             (b"k", b"v1", "t", 1, 2, dt.datetime(2023, 1, 1, 0, 0, 5), 0),
             (b"k", b"v2", "t", 0, 3, dt.datetime(2023, 1, 1, 0, 0, 6), 0)]
-    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{scratch}/seg")
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{scratch}/seg")  # one file: arrival is its order
     out = stateful.dedup_within(topic_stream(spark, segments=f"{scratch}/seg"), "1 hour")
     q = out.writeStream.format("memory").queryName("dedup_within_test") \
         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
