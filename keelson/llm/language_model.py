@@ -173,18 +173,20 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the tokens of all texts in ``docs`` (column text) and seat them."""
     counts = written(word_counts(docs), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(DISHES).toPandas()
+    top = counts.orderBy(F.desc("count"), "word").limit(DISHES).toArrow().to_pandas()
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     shortlist = Shortlist(words[order], order)
-    cells = context_counts(docs, shortlist).toPandas().sort_values("cell")
-    width = len(words) + 1
-    predicted = sample_restaurants(cells["cell"].to_numpy(np.int64), cells["count"].to_numpy(np.int64), width)
+    found = context_counts(docs, shortlist).toArrow()  # millions of cells at most, as arrays
+    cell, times = found["cell"].to_numpy(), found["count"].to_numpy()
+    width, order = len(words) + 1, np.argsort(cell)
+    predicted = sample_restaurants(cell[order], times[order], width)
+    del found, cell, times, order
 
     spark = docs.sparkSession
     frequent = spark.createDataFrame(top[["word"]], "word long")
     rare = counts.join(F.broadcast(frequent), "word", "left_anti")
-    found = rare.groupBy("count").agg(F.count("*").alias("words")).orderBy("count").toPandas()
+    found = rare.groupBy("count").agg(F.count("*").alias("words")).orderBy("count").toArrow().to_pandas()
     by_count, unseen = rare_probabilities(found["count"].to_numpy(np.int64), found["words"].to_numpy(np.int64))
     found["rare_score"] = np.log10(by_count)
     named = spark.createDataFrame(found[["count", "rare_score"]], "count long, rare_score double")

@@ -96,7 +96,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, rows_per_grade: int = 3000,
         part = rated.filter(F.col("grade") == grade).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_grade)
         chosen = part if chosen is None else chosen.unionByName(part)
     sample = (docs.filter(F.length("text") <= longest).select("doc_id", "text")
-              .join(F.broadcast(chosen), "doc_id").toPandas())
+              .join(F.broadcast(chosen), "doc_id").toArrow().to_pandas())
     sample = sample.sort_values(["doc_id", "text"]).drop_duplicates("doc_id")
     return fit(pa.array(sample.text, pa.string()), sample.grade.to_numpy(np.int64))
 
