@@ -2,7 +2,7 @@
 
 A text is split by a pattern; the bytes of each piece are folded by ranked merges, lowest
 rank and leftmost first, until no neighbouring pair is in the rank table.  Decoding joins
-the bytes of the ids.  Distinct pieces are merged once and remembered within a task."""
+the bytes of the ids.  Distinct pieces are merged once and remembered by each worker."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ from keelson.llm.annotate import annotate
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 400_000  # distinct pieces kept by a task before it starts afresh
+REMEMBERED = 400_000  # distinct pieces kept by a worker before it starts afresh
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -77,6 +77,18 @@ class Pieces(dict):
         return ids
 
 
+_KNOWN: dict[int, Pieces] = {}
+
+
+def known_pieces(ranks: dict[bytes, int]) -> Pieces:
+    """The pieces merged so far by this Python process; later tasks of a worker use them too."""
+    key = hash(frozenset(ranks.items()))
+    if key not in _KNOWN:
+        _KNOWN.clear()  # one vocabulary at a time
+        _KNOWN[key] = Pieces(ranks)
+    return _KNOWN[key]
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text",
            ids_column: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
     """``docs`` with a column of token ids of each whole text.
@@ -84,7 +96,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text",
     A null text counts as empty and has no ids.  There are no special tokens: their names
     are ordinary text.  All other columns stay."""
     def start():
-        split, known = regex.compile(pattern).findall, Pieces(ranks)
+        split, known = regex.compile(pattern).findall, known_pieces(ranks)
 
         def ids_of(texts: pa.Array) -> pa.Array:
             found, ends = [np.zeros(0, np.int32)], [0]
