@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from keelson.llm.store import written
 
 
+def stars(edges: DataFrame) -> bool:
+    """Whether every edge leads straight to the smallest vertex of its component: no vertex
+    has two edges down, or edges both up and down."""
+    lower = edges.select(F.col("b").alias("a")).distinct()
+    return edges.select("a").unionByName(lower).groupBy("a").count().filter("count > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest vertex that each vertex is connected with: (node, component).
 
@@ -20,7 +27,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = written(
         edges.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(),
         "components")
-    while True:
+    while not stars(edges):
         both = edges.unionByName(edges.select(b.alias("a"), a.alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = (both.filter(b > a).join(least, "a").select(b.alias("a"), F.col("m").alias("b"))
@@ -30,7 +37,6 @@ def components(edges: DataFrame) -> DataFrame:
         small = (large.join(lowest, "a").select(b.alias("a"), F.col("m").alias("b"))
                  .unionByName(lowest.select("a", F.col("m").alias("b")))
                  .filter(a != b).distinct())
-        new = written(small, "components")
-        if new.join(edges, ["a", "b"], "left_anti").isEmpty() and edges.join(new, ["a", "b"], "left_anti").isEmpty():
-            return new.select(a.alias("node"), b.alias("component"))
-        edges = new
+        edges = written(small, "components")
+    # the smallest vertex of a component belongs to it, too
+    return edges.select(a.alias("node"), b.alias("component"))

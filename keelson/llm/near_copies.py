@@ -274,14 +274,21 @@ def in_tiles(members: DataFrame, percent: int, look: Callable[[list, Tile], list
 
 
 def nearest_mates(members: DataFrame, percent: int) -> DataFrame:
-    """(label, mate): for each set the likeliest similar one of all its tiles."""
+    """(label, mate): for each set the likeliest similar one of all its tiles.
+
+    Pairs are looked at from their larger set.  A set that may only be similar to larger
+    ones has a null mate; one that can't be similar to any has no row."""
     def look(tile, sets):
-        return [(tile[sets.order[i]][4], tile[sets.order[others[0]]][4], share)
-                for i, others, share in sets.pairs() if len(others)]
+        found, smaller = [], set()
+        for i, others, share in sets.pairs():
+            if len(others):
+                found.append((tile[sets.order[i]][4], tile[sets.order[others[0]]][4], share))
+                smaller.update(others.tolist())
+        return found + [(tile[sets.order[i]][4], None, None) for i in smaller]
 
     kinds = {"label": pa.int64(), "mate": pa.int64(), "share": pa.float64()}
     return (in_tiles(members, percent, look, kinds, "label long, mate long, share double")
-            .groupBy("label").agg(F.max_by("mate", F.struct("share", "mate")).alias("mate")))
+            .groupBy("label").agg(F.max(F.struct("share", "mate"))["mate"].alias("mate")))
 
 
 def hopeful_members(members: DataFrame, percent: int) -> DataFrame:
@@ -343,6 +350,11 @@ def with_bitmaps(texts: DataFrame, shingle: int) -> DataFrame:
     return texts.mapInArrow(run, "label long, text string, size long, bits binary")
 
 
+def sized(texts: DataFrame) -> DataFrame:
+    """The sets of ``texts`` by their bitmaps, with the length of the text in its place."""
+    return texts.select("label", "size", "bits", F.length("text").alias("length"))
+
+
 def dealt(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """The members of each tile with several components, dealt into blocks that meet pairwise,
     so that a tile of any size is compared by many tasks with bounded memory each."""
@@ -389,17 +401,21 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     # First each set meets its likeliest mate of another group, which joins most groups; then
     # all sets that may still link two groups meet.
-    sets = texts.select("label", "size", "bits", F.length("text").alias("length"))
-    grouped, joined = sets.withColumn("component", F.col("label")), None
+    grouped, joined = sized(texts).withColumn("component", F.col("label")), None
     for _ in range(ROUNDS):
         nearest = written(nearest_mates(dealt(shared, grouped), percent), "nearest")
-        links = written(links_to_nearest(texts, nearest, shingle, percent), "links")
+        if joined is None:
+            # Groups only grow, so a set without a possible mate now won't find one later.
+            able = nearest.select("label")
+            shared = written(shared.join(able, "label", "left_semi"), "shared-tiles")
+            texts = written(texts.join(able, "label", "left_semi"), "tile-texts")
+        links = written(links_to_nearest(texts, nearest.filter("mate is not null"), shingle, percent), "links")
         if joined is not None:
             if links.isEmpty():
                 break
             links = links.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
         joined = components(links)
-        grouped = (sets.join(joined.withColumnRenamed("node", "label"), "label", "left")
+        grouped = (sized(texts).join(joined.withColumnRenamed("node", "label"), "label", "left")
                    .withColumn("component", F.coalesce("component", "label")))
     hopeful = written(hopeful_members(dealt(shared, grouped), percent), "hopeful")
     more = written(links_in_tiles(hopeful.join(texts.select("label", "text").hint("merge"), "label"), shingle, percent), "links")
