@@ -9,9 +9,8 @@ order value, so every branch of the plan agrees on it, and it costs one division
 The slice count grows with the row count (about ``ROWS_PER_SLICE`` rows each when values
 are spread evenly, and never fewer slices than shuffle partitions).  Windows then run per
 (slice, group), and a small table with one row per (slice, group) carries each piece's
-offset within its group.  That table has at most one row per slice and group and is
-broadcast; callers use groups with few values (topic partitions, or none for a global
-order).  Offsets are dense within a topic partition, so a slice of offsets holds at most
+offset within its group.  That table has at most one row per slice and group; Spark
+chooses how to join it by its size.  Offsets are dense within a topic partition, so a slice of offsets holds at most
 its width in messages.
 """
 
@@ -66,7 +65,7 @@ def with_position(df: DataFrame, order_cols, group_cols=(), out: str = "position
     stats = stats.withColumn("_kbase", F.coalesce(F.sum("_kn").over(before), F.lit(0))).drop("_kn")
     local = Window.partitionBy(_SLICE, *group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     numbered = keyed.withColumn("_klocal", F.row_number().over(local))
-    joined = numbered.join(F.broadcast(stats), on=[_SLICE, *group_cols], how="inner")
+    joined = numbered.join(stats, on=[_SLICE, *group_cols], how="inner")
     return joined.withColumn(out, (F.col("_kbase") + F.col("_klocal")).cast("long")) \
         .drop(_SLICE, "_kbase", "_klocal")
 
@@ -83,5 +82,5 @@ def with_max_before(df: DataFrame, group_cols, order_col: str, value_col: str, o
     stats = stats.withColumn("_kprev", F.max("_kmax").over(before)).drop("_kmax")
     w = Window.partitionBy(_SLICE, *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = keyed.withColumn("_klocal", F.max(value_col).over(w))
-    joined = local.join(F.broadcast(stats), [_SLICE, *group_cols])
+    joined = local.join(stats, [_SLICE, *group_cols])
     return joined.withColumn(out, F.greatest("_klocal", "_kprev")).drop(_SLICE, "_klocal", "_kprev")
