@@ -2,9 +2,11 @@
 
 Pages of one host are parsed into element trees and aligned pairwise by simple tree
 matching.  An element whose text is the same wherever it is aligned belongs to the host's
-template; elements whose text varies are slots for content.  The text of a page is what its
-slots hold, without the parts that a page marks as something else than its article, such as
-menus and adverts: their text may vary as well.
+template; elements whose text varies are slots for content.  Copies of one article teach
+nothing, as all their text is the same.  The text of a page is what its slots hold, without
+the parts that a page marks as something else than its article, such as menus and adverts:
+their text may vary as well.  What a page marks as its article is kept whole, also a heading
+that all articles of the host share.
 
 Alignment sees a compact outline of each page, and a host's pages are dealt over tasks by
 ranges, so a host of any size is learned from all its pages in parallel."""
@@ -146,7 +148,11 @@ def matching(a: list, b: list, path: str = "") -> tuple[int, list[tuple[str, int
 
 def main_text(html: str | None, template: set[str] = frozenset()) -> str:
     """The text of a page without its template and what it marks as other than its article."""
-    root = parse(html or "")
+    return tree_text(parse(html or ""), template)
+
+
+def tree_text(root: Element, template: set[str] = frozenset()) -> str:
+    """The main text of a parsed page; a marked article has no template elements."""
     found: list[tuple[int, list[str]]] = []  # per article: characters and pieces
     loose: list[str] = []
 
@@ -163,7 +169,7 @@ def main_text(html: str | None, template: set[str] = frozenset()) -> str:
         for part in element.parts:
             if not isinstance(part, str):
                 walk(part, path, out, inside or article)
-            elif path not in template:
+            elif inside or article or path not in template:
                 out.append(unescape(part))
         if gap:
             out.append(" ")
@@ -184,12 +190,15 @@ def templates(pages: DataFrame) -> DataFrame:
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "html"):
-                texts = [json.dumps(outline(parse(h or "")), separators=(",", ":")) for h in part.column("html").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("host"), part.column("turn"), pa.array(texts, pa.string())],
-                                                 ["host", "turn", "outline"])
+                trees = [parse(h or "") for h in part.column("html").to_pylist()]
+                texts = [json.dumps(outline(t), separators=(",", ":")) for t in trees]
+                articles = [crc32(tree_text(t).encode(errors="replace")) for t in trees]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("host"), part.column("turn"), pa.array(articles, pa.int64()), pa.array(texts, pa.string())],
+                    ["host", "turn", "article", "outline"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for batch in batches for r in zip(batch.column("host").to_pylist(), batch.column("outline").to_pylist()))
+        rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in ("host", "article", "outline"))))
         same, total = Counter(), Counter()
 
         def report() -> pa.RecordBatch:
@@ -199,8 +208,8 @@ def templates(pages: DataFrame) -> DataFrame:
                  pa.array([same[k] for k in keys], pa.int64()), pa.array([total[k] for k in keys], pa.int64())],
                 ["host", "path", "same", "total"])
 
-        for (site, one), (other_site, other) in pairwise(rows):
-            if site != other_site or one == other:  # copies tell nothing about a template
+        for (site, article, one), (other_site, other_article, other) in pairwise(rows):
+            if site != other_site or article == other_article:  # copies tell nothing about a template
                 continue
             for path, a, b in matching(json.loads(one), json.loads(other))[1]:
                 if a or b:
@@ -212,7 +221,7 @@ def templates(pages: DataFrame) -> DataFrame:
         yield report()
 
     laid = (pages.select(host(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("turn"), "html")
-            .mapInArrow(outlines, "host string, turn long, outline string")
+            .mapInArrow(outlines, "host string, turn long, article long, outline string")
             .repartitionByRange("host", "turn").sortWithinPartitions("host", "turn"))
     return (laid.mapInArrow(align, "host string, path string, same long, total long")
             .groupBy("host", "path").agg(F.sum("same").alias("same"), F.sum("total").alias("total"))

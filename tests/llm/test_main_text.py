@@ -39,6 +39,18 @@ def test_template_of_a_host_goes(spark):
     assert page_texts(frame.limit(0)).collect() == []
 
 
+def test_copies_on_a_host_keep_their_article(spark):
+    # pages made up for the test: one article under changing menus and adverts
+    marked = lambda i: f"<nav>Menu {i}</nav><article><h1>News</h1><p>One story</p></article><div>Advert {i}</div>"
+    plain = lambda i: f"<nav>Menu {i}</nav><h1>News</h1><p>One story</p><div class=ad>Advert {i}</div>"
+    rows = [(i, f"http://{name}.example/{i}", page(i)) for name, page in (("a", marked), ("b", plain)) for i in range(8)]
+    rows += [(i, f"http://c.example/{i}", f"<article><h1>News</h1><p>Story {i}</p></article>") for i in range(8)]
+    got = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 24
+    for r in got:
+        assert r.text == (f"News Story {r.page_id}" if "//c" in r.url else "News One story")
+
+
 def test_pages(spark, sf01):
     pages = {r.page_id: r.html or "" for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
     rows = page_main_texts(spark, sf01).collect()
