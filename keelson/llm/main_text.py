@@ -17,6 +17,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from itertools import pairwise
 from zlib import crc32
@@ -49,17 +50,21 @@ OTHER_NAMES = set("ad ads advert advertisement adverts alert banner breadcrumb b
                   "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo "
                   "related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 HEADERS = {"header"}  # a header inside the article belongs to it
+# What compound names such as "site-footer" add to these; "has-sidebar" and "comments-open" tell of a layout.
+ADDED_NAMES = set("area bar block box bottom buttons container google inner item items links list main message notification "
+                  "outer section signup site slot top unit wrap wrapper".split())
 
 DEEPEST = 300  # elements inside each other; deeper ones count as siblings
 TEMPLATE_PAIRS, TEMPLATE_SHARE = 3, 0.9  # alignments an element needs, and how many must agree
 
 
 class Element:
-    __slots__ = ("tag", "names", "parts")
+    __slots__ = ("tag", "classes", "names", "parts")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
         found = " ".join("".join(m[1:]) for m in ATTRIBUTE.findall(attributes)) if attributes else ""
+        self.classes = tuple(found.lower().split())  # whole names, also ids and roles
         self.names = tuple(re.split(r"[\s_-]+", found.lower().strip())) if found.strip() else ()
         self.parts: list[str | Element] = []
 
@@ -98,12 +103,34 @@ def parse(html: str) -> Element:
     return root
 
 
+def holds_article(element: Element) -> bool:
+    """Whether an element is or contains an article."""
+    left = [element]
+    while left:
+        element = left.pop()
+        if element.tag in ("article", "main"):
+            return True
+        left += (p for p in element.parts if not isinstance(p, str))
+    return False
+
+
+@lru_cache(1 << 16)
+def compound_of_others(name: str, inside: bool) -> bool:
+    """Whether all parts of a compound name say that it isn't the article."""
+    parts = set(re.split(r"[_-]+", name)) - {""}
+    others = OTHER_NAMES if inside else OTHER_NAMES | HEADERS
+    return not parts.isdisjoint(others) and parts <= others | ADDED_NAMES
+
+
 def marked_other(element: Element, inside: bool) -> bool:
     """Whether a page marks this element as no part of its article."""
     if element.tag in OTHER_TAGS or not inside and element.tag in HEADERS:
         return True
-    names = () if element.tag in ("html", "body", "main") else element.names
-    return any(n in OTHER_NAMES or not inside and n in HEADERS for n in names)
+    if element.tag in ("html", "body", "main"):
+        return False
+    if any(n in OTHER_NAMES or not inside and n in HEADERS for n in element.classes):
+        return True
+    return any(compound_of_others(n, inside) for n in element.classes) and not holds_article(element)
 
 
 def outline(element: Element) -> list:

@@ -18,6 +18,15 @@ def test_parts_of_a_page():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_names_that_tell_of_a_layout_keep_the_article():
+    for page in ('<div class="content has-sidebar"><article>story</article></div>', '<article class="post comments-open">story</article>',
+                 '<div class="content has-sidebar"><p>story</div>', '<article><div class="text no-ads">story</div></article>',
+                 '<div class="sidebar-container"><div id=sidebar>side</div><article>story</article></div>'):
+        assert main_text(page) == "story"
+    for name in ("sidebar", "cookie-notice", "site-footer", "ad_slot", "main-nav", "site-header", "x comments"):
+        assert main_text(f'<div class="{name}">other</div><p>story') == "story"
+
+
 def test_alignment_tells_same_from_varying():
     one, two = (outline(parse(f"<body><p class=a>{a}</p><div>x<p>{a}</p></div></body>")) for a in ("u", "v"))
     size, pairs = matching(one, two)
