@@ -30,6 +30,7 @@ from keelson.llm.words import slices
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"  # ends at once
     r"|<(?P<raw>script|style|textarea|title|noscript|template|iframe|svg|select)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?/][^>]*+>"

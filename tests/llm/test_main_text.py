@@ -14,6 +14,7 @@ def test_parts_of_a_page():
     assert main_text(html) == "Head­line Onetwo & three four five six seven a < b"
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
     assert main_text("<div><p>no article</p>here") == "no article here"
+    assert main_text('one<svg a="x>y" /> two<SVG/> three<svg a="/"><path/>no</svg> four') == "one two three four"
     assert main_text("plain") == "plain" and main_text("<p title='x>y") == main_text("<p title='x>y")
     assert main_text("<div>" * 20_000 + "deep") == "deep"
 
