@@ -1,34 +1,36 @@
 """A hierarchical Pitman-Yor language model over the words of a corpus.
 
-The words that follow a context are customers of the context's restaurant; its tables are
-customers of the restaurant of all words, which all contexts share as their parent.  Gibbs
-sweeps seat the customers anew, and the predictive probabilities are averaged over sweeps.
+The words that follow a word are customers of that word's restaurant; its tables are
+customers of the restaurant of all words, which all others share as their parent.  A text
+begins after an end.  Gibbs sweeps seat the customers anew, and the last seating is drawn
+several times and averaged.
 
-A context is the last frequent word before a word, and whether it stands directly before
-it.  The most frequent words are dishes of their own.  All others are one dish, "rare", and
-share a restaurant of rare words, so the seated model has a fixed size while the counts of
-all words stay in a table.  The corpus is counted whole, and every token is scored."""
+Every pair of neighbours is counted, so what is known of word order grows with the corpus.
+Counts and seatings are tables; pairs are seated in parallel, as in one sweep each depends
+only on the tables of its context and of the parent.  A pair seen once has one table.  The
+most frequent words and pairs are also known to every task, which saves moving most rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.store import written
 from keelson.llm.words import hashed_words, mix, slices
 
-DISHES = 1 << 15  # frequent words
-FREQUENT = 64  # words that make a context
-CONTEXTS = 2 * FREQUENT + 1
+DISHES = 1 << 15  # frequent words that every task knows
+PAIRS = 1 << 20  # frequent pairs that every task knows
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 SLICE = 12 << 20  # bytes of text handled at once
 STRENGTH = 1.0  # concentration of all restaurants
-SWEEPS, FIRST_KEPT = 8, 3
+SWEEPS, DRAWS = 8, 5
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,30 +63,33 @@ class Shortlist:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, self.ranks[at], len(self.words))
 
-    @staticmethod
-    def contexts(dishes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """The context of each token; the last number is that of a text's beginning."""
-        place = np.arange(len(dishes))
-        last = np.maximum.accumulate(np.where(dishes < FREQUENT, place, -1))
-        last = np.concatenate([[-1], last[:-1]])
-        begin = np.repeat(firsts[:-1], np.diff(firsts))
-        found = dishes[np.maximum(last, 0)] + np.where(last == place - 1, 0, FREQUENT)
-        return np.where(last >= begin, found, CONTEXTS - 1)
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        """The rank of each frequent word, the hash of each rare one."""
+        found = self.dishes(words)
+        return np.where(found < len(self.words), found, words.view(np.int64))
 
+    def contexts(self, codes: np.ndarray) -> np.ndarray:
+        """The word before each one; that of a text's first word is the end of another."""
+        return np.concatenate([self.codes(np.array([END])), codes[:-1]])
 
-def context_counts(docs: DataFrame, shortlist: Shortlist) -> DataFrame:
-    """(cell, count): how often each dish follows each context; cell = context * dishes + dish."""
-    width = len(shortlist.words) + 1
 
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(contexts.view(np.uint64) + np.uint64(1)) + words.view(np.uint64)
+
+
+def pair_counts(docs: DataFrame, shortlist: Shortlist) -> DataFrame:
+    """(context, word, count): how often each word follows each other one, as codes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
-                words, firsts = tokens(part.column("text"))
-                dishes = shortlist.dishes(words)
-                cells, times = np.unique(shortlist.contexts(dishes, firsts) * width + dishes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(times)], ["cell", "n"])
+                codes = shortlist.codes(tokens(part.column("text"))[0])
+                contexts = shortlist.contexts(codes)
+                _, at, times = np.unique(pair_keys(contexts, codes), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(contexts[at]), pa.array(codes[at]), pa.array(times)],
+                                                 ["context", "word", "n"])
 
-    return docs.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("count"))
+    return (docs.select("text").mapInArrow(run, "context long, word long, n long")
+            .groupBy("context", "word").agg(F.sum("n").alias("count")))
 
 
 def discount(counts: np.ndarray, times: np.ndarray | int = 1) -> float:
@@ -109,38 +114,76 @@ def seat(customers: np.ndarray, opens: np.ndarray, less: float, rng: np.random.G
     return tables
 
 
-def sample_restaurants(cells: np.ndarray, counts: np.ndarray, width: int, seed: int = 1) -> np.ndarray:
-    """Averaged predictive probabilities of each dish (column) after each context (row)."""
-    rng = np.random.default_rng(seed)
-    context, dish = (x.astype(np.int32) for x in np.divmod(cells, width))  # in the order of contexts
-    begins = np.searchsorted(context, np.arange(CONTEXTS + 1))
-    less, total = discount(counts), np.bincount(context, counts, CONTEXTS)
-    tables = np.ones(len(cells), np.int64)
-    parent_tables, mean = np.ones(width), np.zeros((CONTEXTS, width), np.float32)
-    for sweep in range(SWEEPS):
-        sent = np.bincount(dish, tables, width).astype(np.int64)  # customers of the parent
-        parent_less = discount(sent)
-        known = np.flatnonzero(sent)
-        opens = np.full(len(known), (STRENGTH + parent_less * parent_tables[known].sum()) / width)
-        parent_tables = np.zeros(width)
-        parent_tables[known] = seat(sent[known], opens, parent_less, rng)
-        parent = (sent - parent_less * parent_tables
-                  + (STRENGTH + parent_less * parent_tables.sum()) / width) / (STRENGTH + sent.sum())
-        new = STRENGTH + less * np.bincount(context, tables, CONTEXTS)
-        tables = seat(counts, new[context] * parent[dish], less, rng)
-        if sweep < FIRST_KEPT:
-            continue
-        for c, (a, b) in enumerate(zip(begins, begins[1:])):
-            now = (STRENGTH + less * tables[a:b].sum()) * parent
-            now[dish[a:b]] += counts[a:b] - less * tables[a:b]
-            mean[c] += now / ((STRENGTH + total[c]) * (SWEEPS - FIRST_KEPT))
-    return mean
+def by_word(pairs: DataFrame, **sums: tuple[Column, Column]) -> DataFrame:
+    """Sums over the pairs of each word: of the first column where it follows, of the second
+    where it is the context."""
+    sides = [F.struct(F.col(side).alias("word"), *(c[i].cast("double").alias(n) for n, c in sums.items()))
+             for i, side in enumerate(("word", "context"))]
+    return pairs.select(F.inline(F.array(*sides))).groupBy("word").agg(*(F.sum(n).alias(n) for n in sums))
+
+
+def placed(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with the tables of their context (opened) and the customers that their word
+    has in the parent (sent).  Only rare words are joined by a shuffle."""
+    found = []
+    frequent = lambda name: F.col(name).between(0, DISHES - 1)
+    for some in (frequent, lambda name: ~frequent(name)):
+        for others in (frequent, lambda name: ~frequent(name)):
+            part = pairs.filter(some("context") & others("word"))
+            for side, kind, value in (("context", some, "opened"), ("word", others, "sent")):
+                table = words.filter(kind("word")).select(F.col("word").alias(side), value)
+                part = part.join(F.broadcast(table) if kind is frequent else table, side)
+            found.append(part.select(*pairs.columns, "opened", "sent"))
+    return reduce(DataFrame.union, found)
+
+
+@dataclass
+class Parent:
+    """The restaurant of all words: the probability of a word by its number of customers."""
+    customers: np.ndarray
+    probabilities: np.ndarray
+    unseen: float
+
+    def of(self, sent: np.ndarray) -> np.ndarray:
+        return self.probabilities[np.searchsorted(self.customers, sent)]
+
+    @classmethod
+    def seated(cls, *words: DataFrame) -> Parent:
+        found = (reduce(DataFrame.union, [w.select("sent") for w in words]).groupBy("sent")
+                 .agg(F.count("*").alias("words")).orderBy("sent").toArrow())  # few different numbers
+        sent = found["sent"].to_numpy()
+        return cls(sent, *rare_probabilities(sent.astype(np.int64), found["words"].to_numpy()))
+
+
+def seat_pairs(pairs: DataFrame, words: DataFrame, parent: Parent, less: float, seed: int, draws: int = 1) -> DataFrame:
+    """(context, word, count, tables) after all customers of each pair came in anew."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            count, opened, sent = (np.asarray(batch.column(c)) for c in ("count", "opened", "sent"))
+            opens = (STRENGTH + less * opened) * parent.of(sent)
+            tables = sum(seat(count, opens, less, rng) for _ in range(draws)) / draws
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("context", "word", "count")), pa.array(tables)],
+                                             ["context", "word", "count", "tables"])
+
+    return placed(pairs, words).mapInArrow(run, "context long, word long, count long, tables double")
+
+
+def pair_scores(pairs: DataFrame, words: DataFrame, parent: Parent, less: float) -> DataFrame:
+    """(key, score): what log10 of a word's probability gains by having followed its context."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, count, tables, opened, sent = (np.asarray(c) for c in batch.columns)
+            gain = np.log10(1 + (count - less * tables) / ((STRENGTH + less * opened) * parent.of(sent)))
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(context, word).view(np.int64)), pa.array(gain)], ["key", "score"])
+
+    return placed(pairs, words).mapInArrow(run, "key long, score double")
 
 
 def rare_probabilities(counts: np.ndarray, words: np.ndarray, seed: int = 2) -> tuple[np.ndarray, float]:
-    """The probability of a rare word among rare words by its count, and that of an unseen one.
+    """The probability of a word by its count, and that of an unseen one.
 
-    ``words`` says how many rare words have each of the ``counts``; these are few different
+    ``words`` says how many words have each of the ``counts``; these are few different
     numbers.  All unseen words together are as likely beforehand as one seen word."""
     if not len(counts):
         return np.zeros(0), 1.0
@@ -150,49 +193,93 @@ def rare_probabilities(counts: np.ndarray, words: np.ndarray, seed: int = 2) ->
         share = (STRENGTH + less * (tables * words).sum()) / kinds
         draws = np.stack([seat(counts, np.full(len(counts), share), less, rng) for _ in range(20)])
         tables = draws.mean(0)
-        if sweep >= FIRST_KEPT:
+        if sweep >= SWEEPS - DRAWS:
             share = (STRENGTH + less * (tables * words).sum()) / kinds
-            total = (STRENGTH + (counts * words).sum()) * (SWEEPS - FIRST_KEPT)
+            total = (STRENGTH + (counts * words).sum()) * DRAWS
             mean += (counts - less * tables + share) / total
             unseen += share / total
     return mean, unseen
 
 
+def seat_all(pairs: DataFrame) -> tuple[DataFrame, DataFrame, Parent, float]:
+    """Seat the counted pairs.  Returns them with their tables, each word with its count, its
+    customers in the parent (sent) and the tables of its own restaurant (opened), the parent,
+    and the discount."""
+    once, again = pairs.filter("count = 1"), pairs.filter("count > 1")
+    less = discount(np.array([1, 2]), np.array([once.count(), again.filter("count = 2").count()]))
+
+    # Only words with a pair seen again change from sweep to sweep.
+    one, none, more = F.lit(1), F.lit(0), (F.col("count") > 1).cast("int")
+    first = written(by_word(pairs, count=(F.col("count"), none), sent=(one, none), opened=(none, one),
+                            sent_again=(more, none), opened_again=(none, more)), "word-tables")
+    moves = F.col("sent_again") + F.col("opened_again") > 0
+    still = first.filter(~moves).select("word", "count", "sent", "opened")
+    fixed = first.filter(moves).select("word", "count", (F.col("sent") - F.col("sent_again")).alias("sent"),
+                                       (F.col("opened") - F.col("opened_again")).alias("opened"))
+    tables = F.col("tables")
+
+    def summed(seated: DataFrame) -> DataFrame:
+        moved = by_word(seated, count=(none, none), sent=(tables, none), opened=(none, tables))
+        return fixed.union(moved).groupBy("word").agg(*(F.sum(c).alias(c) for c in ("count", "sent", "opened")))
+
+    words = first.filter(moves).select("word", "count", "sent", "opened")
+    for sweep in range(SWEEPS):
+        parent = Parent.seated(still, words)
+        words = written(summed(seat_pairs(again, words, parent, less, sweep)), "word-tables")
+    parent = Parent.seated(still, words)
+    seated = written(seat_pairs(again, words, parent, less, SWEEPS, DRAWS), "pair-tables")
+    words = written(still.union(words.select("word", "count", "sent").join(
+        summed(seated).select("word", "opened"), "word")), "word-tables")
+    return once.withColumn("tables", F.lit(1.0)).union(seated), words, parent, less
+
+
 @dataclass
 class LanguageModel:
-    counts: DataFrame  # word, count, rare_score (log10 among rare words)
+    """A text's score is the sum of its words' scores and of those of its known pairs.
+
+    Each word of a text follows once and is once a context, so its score has both its
+    probability in the parent and the share that its own restaurant leaves to the parent."""
+    scores: DataFrame  # key (of a word or pair), count (of a word), score
     shortlist: Shortlist
-    scores: np.ndarray  # log10 of a dish after a context
+    word_scores: np.ndarray  # of frequent words, by rank
     frequent_counts: np.ndarray
+    pairs: np.ndarray  # keys of frequent pairs, sorted
+    frequent_pair_scores: np.ndarray
     train_tokens: int
     kinds: int
     unseen_score: float
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the tokens of all texts in ``docs`` (column text) and seat them."""
+    """Count the tokens and pairs of all texts in ``docs`` (column text) and seat them."""
     counts = written(word_counts(docs), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("count"), "word").limit(DISHES).toArrow().to_pandas()
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    shortlist = Shortlist(words[order], order)
-    found = context_counts(docs, shortlist).toArrow()  # millions of cells at most, as arrays
-    cell, times = found["cell"].to_numpy(), found["count"].to_numpy()
-    width, order = len(words) + 1, np.argsort(cell)
-    predicted = sample_restaurants(cell[order], times[order], width)
-    del found, cell, times, order
-
-    spark = docs.sparkSession
-    frequent = spark.createDataFrame(top[["word"]], "word long")
-    rare = counts.join(F.broadcast(frequent), "word", "left_anti")
-    found = rare.groupBy("count").agg(F.count("*").alias("words")).orderBy("count").toArrow().to_pandas()
-    by_count, unseen = rare_probabilities(found["count"].to_numpy(np.int64), found["words"].to_numpy(np.int64))
-    found["rare_score"] = np.log10(by_count)
-    named = spark.createDataFrame(found[["count", "rare_score"]], "count long, rare_score double")
-    return LanguageModel(rare.join(named, "count").select("word", "count", "rare_score"), shortlist,
-                         np.log10(predicted, out=predicted), top["count"].to_numpy(np.int64),
-                         int(total), int(kinds), float(np.log10(unseen)))
+    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    shortlist = Shortlist(hashes[order], order)
+    pairs = written(pair_counts(docs, shortlist), "pair-counts")
+    seated, words, parent, less = seat_all(pairs)
+
+    sizes = pairs.groupBy("count").agg(F.count("*").alias("pairs")).orderBy(F.desc("count")).toArrow().to_pandas()
+    few = sizes["count"][sizes["pairs"].cumsum() <= PAIRS]
+    known = pair_scores(seated.filter(F.col("count") >= int(few.min())) if len(few) else seated.limit(0),
+                        words, parent, less).toArrow().to_pandas()
+    keys = known["key"].to_numpy(np.int64).view(np.uint64)
+    by_key = np.argsort(keys)
+
+    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, count, sent, opened = (np.asarray(c) for c in batch.columns)
+            score = np.log10(parent.of(sent) * (STRENGTH + less * opened) / (STRENGTH + count))
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count.astype(np.int64)), pa.array(score)],
+                                             ["key", "count", "score"])
+
+    scored = words.mapInArrow(score_words, "key long, count long, score double")
+    frequent = scored.filter(F.col("key").between(0, DISHES - 1)).orderBy("key").toArrow()
+    gains = pair_scores(seated, words, parent, less).select("key", F.lit(None).cast("long").alias("count"), "score")
+    return LanguageModel(scored.union(gains), shortlist, frequent["score"].to_numpy(), top["count"].to_numpy(np.int64),
+                         keys[by_key], known["score"].to_numpy(np.float32)[by_key], int(total), int(kinds), float(np.log10(parent.unseen)))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -202,11 +289,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
     row of ``docs``: the id column, n_tokens, n_known (tokens that the model has seen),
     base_score (add-one estimate), score and perplexity (per token).
 
-    Frequent words are scored where the text is; rare ones meet their counts by a join."""
-    shortlist, scores, seen = model.shortlist, model.scores, model.frequent_counts
+    Frequent words and pairs are scored where the text is; others meet their scores by a join."""
+    shortlist, seen = model.shortlist, model.frequent_counts
+    pairs, gains = model.pairs, np.append(model.frequent_pair_scores, np.float32(0))
+    scores = np.append(model.word_scores, 0.0)
     smoothing = float(np.log10(model.train_tokens + model.kinds + 1))
     base = np.append(np.log10(seen + 1.0) - smoothing, 0.0)  # rare words follow later
-    summary = "tokens long, known long, base double, score double"
+    summary = "tokens long, known long, base double, sum double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,24 +305,32 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
                 known = dishes < len(seen)
                 add = lambda x: np.add.reduceat(x, firsts[:-1])
                 whole = [np.diff(firsts), add(known.astype(np.int64)), add(base[dishes]),
-                         add(scores[shortlist.contexts(dishes, firsts), dishes].astype(np.float64))]
-                rare = np.flatnonzero(~known)
-                owner = np.repeat(row, np.diff(firsts))[rare]
-                # a text's own row has a word that doesn't exist, so that these rows are dealt evenly
-                keys = np.concatenate([mix(row.astype(np.uint64)), words[rare]]).view(np.int64)
-                fill = lambda x: pa.concat_arrays([pa.array(x), pa.nulls(len(rare), pa.array(x).type)])
+                         None]
+                codes = shortlist.codes(words)
+                keys = pair_keys(shortlist.contexts(codes), codes)
+                at = np.searchsorted(pairs, keys)
+                at[at == len(pairs)] = 0
+                near = pairs[at] == keys if len(pairs) else np.zeros(len(keys), bool)
+                whole[3] = add(scores[dishes] + gains[np.where(near, at, len(pairs))])
+                rare, far = np.flatnonzero(~known), np.flatnonzero(~near)
+                owners = np.repeat(row, np.diff(firsts))
+                # a text's own row has a key that doesn't exist, so that these rows are dealt evenly
+                keys = np.concatenate([mix(row.astype(np.uint64)), words[rare], keys[far]]).view(np.int64)
+                kind = np.repeat(np.array([0, 1, 2], np.int32), [len(row), len(rare), len(far)])
+                fill = lambda x: pa.concat_arrays([pa.array(x), pa.nulls(len(rare) + len(far), pa.array(x).type)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([row, owner])), pa.array(keys), *map(fill, whole)],
-                    ["row", "word", "tokens", "known", "base", "score"])
+                    [pa.array(np.concatenate([row, owners[rare], owners[far]])), pa.array(keys), pa.array(kind), *map(fill, whole)],
+                    ["row", "key", "kind", "tokens", "known", "base", "sum"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("row"))
-    parts = rows.select("row", "text").mapInArrow(run, f"row long, word long, {summary}")
-    rare, count = F.col("tokens").isNull(), F.coalesce("count", F.lit(0))
-    summed = (parts.join(model.counts, "word", "left").groupBy("row").agg(
+    parts = rows.select("row", "text").mapInArrow(run, f"row long, key long, kind int, {summary}")
+    count, one_of = F.coalesce("count", F.lit(0)), lambda whole, word, pair: F.sum(
+        F.when(F.col("kind") == 0, whole).when(F.col("kind") == 1, word).otherwise(pair))
+    summed = (parts.join(model.scores, "key", "left").groupBy("row").agg(
         F.sum("tokens").alias("n_tokens"),
-        F.sum(F.when(rare, (count > 0).cast("long")).otherwise(F.col("known"))).alias("n_known"),
-        F.sum(F.when(rare, F.log10(count + 1.0) - smoothing).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(rare, F.coalesce("rare_score", F.lit(model.unseen_score))).otherwise(F.col("score"))).alias("score")))
+        one_of(F.col("known"), (count > 0).cast("long"), F.lit(0)).alias("n_known"),
+        one_of(F.col("base"), F.log10(count + 1.0) - smoothing, F.lit(0.0)).alias("base_score"),
+        one_of(F.col("sum"), F.coalesce("score", F.lit(model.unseen_score)), F.coalesce("score", F.lit(0.0))).alias("score")))
     return (rows.select("row", F.col("id").alias(id_column)).join(summed, "row").drop("row")
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
 

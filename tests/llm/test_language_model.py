@@ -30,12 +30,31 @@ def test_plain_counts_and_held_out_gain(spark, sf01):
     assert sum(gain) > 0 and np.mean([g > 0 for g in gain]) > 0.8
 
 
-def test_probabilities_of_a_context_sum_to_one():
-    rng = np.random.default_rng(1)
-    width = 50
-    cells = np.sort(rng.choice(lm.CONTEXTS * width, 900, replace=False))
-    predicted = lm.sample_restaurants(cells, rng.integers(1, 5000, 900), width)
-    assert predicted.min() > 0 and np.allclose(predicted.sum(1), 1, atol=1e-5)
+def test_every_word_is_a_context_with_probabilities_that_sum_to_one(spark, monkeypatch):
+    monkeypatch.setattr(lm, "DISHES", 8)  # so that most words and pairs are rare
+    monkeypatch.setattr(lm, "PAIRS", 8)
+    rng = random.Random(2)
+    # made up for the test: each rare word a<i> is always followed by its own b<i>
+    texts = [" ".join(f"a{i} b{i} {rng.choice('xyz')}" for i in rng.choices(range(60), k=20)) for _ in range(100)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = lm.fit_language_model(docs)
+    pairs, words, parent, less = lm.seat_all(lm.pair_counts(docs, model.shortlist))
+    words = {r.word: r for r in words.collect()}
+    before = {w: parent.of(np.array([r.sent]))[0] for w, r in words.items()}
+    assert len(words) == 124 and sum(before.values()) + parent.unseen == pytest.approx(1)
+    seen, total = Counter(), Counter()
+    for r in pairs.collect():
+        seen[r.context] += r["count"] - less * r.tables
+        total[r.context] += r["count"]
+    assert seen.keys() == words.keys()
+    for w, r in words.items():
+        assert r["count"] == total[w] and seen[w] + less * r.opened == pytest.approx(total[w])
+    asked = spark.createDataFrame([(1, "a7 b7"), (2, "a7 b8"), (3, "a8 b8"), (4, "a8 b7")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score_texts(asked, model).collect()}
+    assert got[1] + got[3] > got[2] + got[4] + 2
+
+
+def test_probabilities_by_count_sum_to_one():
     counts, kinds = np.array([1, 2, 7, 100]), np.array([50, 20, 5, 1])
     known, unseen = lm.rare_probabilities(counts, kinds)
     assert (known * kinds).sum() + unseen == pytest.approx(1) and (np.diff(known) > 0).all()
