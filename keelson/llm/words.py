@@ -20,6 +20,11 @@ LOWER[0x41:0x5B] += 0x20
 NO_LETTER = np.ones(256, bool)  # of ASCII letters and the bytes of all other scripts
 NO_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
+# first bytes of characters of scripts that mostly don't put blanks between words; 0xE2 begins punctuation
+WIDE = np.zeros(256, bool)
+WIDE[[0xE0, 0xE1, *range(0xE3, 0xEE), *range(0xEF, 0xF5)]] = True
+WIDE_PIECE = 9  # bytes: three characters
+
 # the first k bytes of a little-endian 64-bit number
 FIRST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 LONG_WORD = 512  # bytes; longer words are rare and hashed one by one
@@ -78,22 +83,39 @@ def eight_bytes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return padded, np.ndarray((len(raw) + 1,), "<u8", buffer=padded, strides=(1,))
 
 
-def word_beginnings(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the first bytes of each run of letters, and for each text the number of its
-    first run.  There is a column for each of ``lengths``; a shorter run has itself there.  A
-    word is thus known by its stem too, whatever its ending or the punctuation around it."""
-    raw, at = text_bytes(texts)
+def letter_pieces(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of runs of letters, and for each text the number of its first one.
+
+    In scripts without blanks a run can be a whole paragraph, so there each character begins
+    a piece of its own that overlaps with the next ones."""
     starts, ends, firsts = word_spans(raw, at, NO_LETTER)
-    begin = eight_bytes(LOWER[raw])[1][starts]
-    size = ends - starts
-    return np.stack([mix((begin & FIRST[np.minimum(size, k)]) + np.uint64(k)) for k in lengths], 1), firsts
+    wide = WIDE[raw]
+    wide[:-1] &= (raw[:-1] != 0xE1) | (raw[1:] < 0xB8)  # further Latin and Greek letters
+    begin = np.flatnonzero(wide)
+    if not len(begin):
+        return starts, ends, firsts
+    after = begin + 3 + (raw[begin] >= 0xF0)
+    after = after[after < ends[np.searchsorted(starts, begin, "right") - 1]]
+    cuts = np.unique(np.concatenate([starts, begin, after]))
+    until = np.where(wide[cuts], cuts + WIDE_PIECE, np.append(cuts[1:], len(raw)))
+    return cuts, np.minimum(until, ends[np.searchsorted(starts, cuts, "right") - 1]), np.searchsorted(cuts, at)
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the number of its first word."""
+def word_beginnings(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first bytes of each run of letters, and for each text the number of its
+    first run.  There is a column for each of ``lengths``, where a shorter run has itself, and
+    a last one for the whole run.  A word is thus known by its stem too, whatever its ending
+    or the punctuation around it."""
     raw, at = text_bytes(texts)
-    starts, ends, firsts = word_spans(raw, at)
+    starts, ends, firsts = letter_pieces(raw, at)
     lower, eight = eight_bytes(LOWER[raw])
+    begin, size = eight[starts], ends - starts
+    columns = [mix((begin & FIRST[np.minimum(size, k)]) + np.uint64(k)) for k in lengths]
+    return np.stack([*columns, span_hashes(lower, eight, starts, ends)], 1), firsts
+
+
+def span_hashes(lower: np.ndarray, eight: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of all bytes of each span."""
     length = ends - starts
     h = length.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     h = mix(h ^ (eight[starts] & FIRST[np.minimum(length, 8)]))
@@ -106,7 +128,14 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for i in np.flatnonzero(length > LONG_WORD):
         digest = hashlib.blake2b(lower[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
         h[i] = int.from_bytes(digest, "little")
-    return h, firsts
+    return h
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the number of its first word."""
+    raw, at = text_bytes(texts)
+    starts, ends, firsts = word_spans(raw, at)
+    return span_hashes(*eight_bytes(LOWER[raw]), starts, ends), firsts
 
 
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> list[np.ndarray]:
