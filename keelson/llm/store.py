@@ -5,7 +5,7 @@ again instead of repeating the work that made them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from keelson.session import new_run_dir
 
@@ -15,3 +15,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an address that Arrow's file systems open in any task.
+
+    The cluster's Hadoop settings say where a path without a scheme lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toUri()
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(uri.getScheme(), uri.getScheme())
+    return f"{scheme}://{uri.getAuthority() or ''}{uri.getPath()}"
