@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.session import new_run_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared work folder and read it back."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
