@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from keelson.llm.annotate import annotate
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+DECODED = 1 << 20  # ids decoded at a time
 REMEMBERED = 400_000  # distinct pieces kept by a worker before it starts afresh
 
 
@@ -119,11 +121,18 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id"
         pieces = [b""] * (max(ranks.values()) + 1)
         for piece, i in ranks.items():
             pieces[i] = piece
+        sizes, pieces = np.array([len(piece) for piece in pieces], np.int64), pa.array(pieces, pa.binary())
         for batch in batches:
-            lists = batch.column("ids")
-            texts = (b"".join(map(pieces.__getitem__, ids.values.to_pylist() if ids.is_valid else ())) for ids in lists)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), lists, pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
+            counts = np.cumsum(pc.list_value_length(batch.column("ids")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(counts // DECODED)) + 1).tolist(), batch.num_rows]
+            for some in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a):
+                lists = some.column("ids")
+                ids = lists.flatten()
+                ends = np.cumsum(np.concatenate([[0], pc.list_value_length(lists).fill_null(0)]))
+                at = np.cumsum(np.concatenate([[0], sizes[ids]]))[ends]  # where the bytes of each row begin
+                texts = pa.Array.from_buffers(pa.binary(), len(lists), [
+                    None, pa.py_buffer(at.astype(np.int32)), pieces.take(ids).buffers()[2] or pa.py_buffer(b"")])
+                yield pa.RecordBatch.from_arrays([some.column("id"), lists, texts], ["id", "ids", "decoded"])
 
     kind = tokens.schema[id_column].dataType.simpleString()
     return (tokens.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
