@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.annotate import annotate
+from keelson.llm.byte_pairs import PATTERN
 from keelson.llm.store import shared_uri, written
 from keelson.llm.word_ids import default_vocabulary, word_ids
 from keelson.llm.words import slices
@@ -59,6 +61,14 @@ class Vocabularies:
             out[i] = bytes(byte[c] for c in name)
         return out
 
+    def a_encoder(self):
+        """Encodes ordinary text by A.  Its ids give the order of the merges, as those of
+        byte-level vocabularies do; special tokens are never made."""
+        from tiktoken import Encoding
+        special = word_ids(self.a, plain=True).library.get_added_tokens_decoder()
+        ranks = {piece: i for i, piece in enumerate(self.a_bytes()) if piece and i not in special}
+        return Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
     def b_model(self):
         from sentencepiece import SentencePieceProcessor
         return SentencePieceProcessor(model_proto=self.b)
@@ -80,10 +90,11 @@ class Windows(dict):
 
     def __init__(self, a_sizes: np.ndarray, b_sizes: np.ndarray, pair_type: str):
         super().__init__()
-        self.a_sizes, self.b_sizes, self.pair_type = a_sizes.tolist(), b_sizes.tolist(), pair_type
+        self.a_sizes, self.b_sizes = a_sizes.tolist(), b_sizes.tolist()
+        self.pair_code = "I" if pair_type == "<u4" else "Q"
 
     def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        a, b = (np.frombuffer(ids, np.int32).tolist() for ids in window)
+        a, b = (memoryview(ids).cast("i").tolist() for ids in window)
         i = j = i0 = j0 = 0
         a_end, b_end = self.a_sizes[a[0]], self.b_sizes[b[0]]
         groups, links = [], []
@@ -101,7 +112,7 @@ class Windows(dict):
                 a_end += self.a_sizes[a[i]]
             if step >= 0:
                 b_end += self.b_sizes[b[j]]
-        self[window] = found = ";".join(groups), np.array(links, self.pair_type).tobytes()
+        self[window] = found = ";".join(groups), array(self.pair_code, links).tobytes()
         return found
 
 
@@ -109,7 +120,7 @@ class Aligner:
     """Aligns the tokens of many texts at a time."""
 
     def __init__(self, words: Vocabularies):
-        self.a, self.b = word_ids(words.a, plain=True), words.b_model()
+        self.a, self.b = words.a_encoder(), words.b_model()
         self.pieces = [pa.array(p, pa.binary()) for p in (words.a_bytes(), words.b_bytes())]
         self.sizes = [np.array([len(x.as_py()) for x in p], np.int64) for p in self.pieces]
         self.marked = [np.array([x.as_py()[:1] == b" " for x in p]) for p in self.pieces]
@@ -124,7 +135,7 @@ class Aligner:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
-        ids = [[np.frombuffer(b, np.int32) for b in self.a.packed(spaced)],
+        ids = [[np.array(self.a(text), np.int32) for text in spaced],
                [np.array(x, np.int32) for x in self.b.encode([text[1:] for text in spaced], num_threads=1)]]
         (a_data, a_at), (b_data, b_at) = self.spelled(0, ids[0]), self.spelled(1, ids[1])
         able = [n for n, text in enumerate(spaced)
