@@ -55,32 +55,27 @@ def pound_price(s: Column) -> Column:
 
 
 
-
-END_MARK = "~end~"
-
-
 def _with_mark(text: Column) -> Column:
-    """The text and a mark as the two elements of one JSON array.  The parser stops after the
-    first complete value; anything that trails the text keeps the mark from its place."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    """The text and its own hash as the two elements of one JSON array.  The parser stops after
+    the first complete value; anything that trails the text keeps the hash from its place, and
+    no text can bring along the hash of itself."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def _mark_in_place(pair: Column) -> Column:
-    mark = F.try_variant_get(pair, "$[1]", "string") == F.lit(END_MARK)
+def _mark_in_place(pair: Column, text: Column) -> Column:
+    mark = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
     return F.coalesce(mark & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def json_parses(text: Column) -> Column:
     """Whether text is exactly one JSON value, with nothing but white space around it."""
-    return _mark_in_place(_with_mark(text))
+    return _mark_in_place(_with_mark(text), text)
 
 
 def json_object(text: Column) -> Column:
     """Text that is exactly one JSON object, as a map of its keys to variant values, else NULL."""
     pair = _with_mark(text)
-    return F.when(_mark_in_place(pair), F.try_variant_get(pair, "$[0]", "map<string,variant>"))
-
-
+    return F.when(_mark_in_place(pair, text), F.try_variant_get(pair, "$[0]", "map<string,variant>"))
 
 
 def json_text(v: Column) -> Column:

@@ -6,8 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_time(ts: Column) -> Column:
+    """The UTC wall clock of an instant, whatever zone the session is in; a timestamp without
+    a zone stays as it is."""
+    seconds = (F.unix_micros(ts.cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.when(F.typeof(ts) == "timestamp", epoch + F.make_dt_interval(secs=seconds)).otherwise(ts.cast("timestamp_ntz"))
+
+
 def iso_text(ts: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss``, plus ``.ffffff`` only when the microseconds are non-zero."""
+    """``yyyy-MM-ddTHH:mm:ss`` in UTC, plus ``.ffffff`` only when the microseconds are non-zero."""
+    ts = utc_time(ts)
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     frac = F.date_format(ts, "SSSSSS")
     return F.when(ts.isNull(), F.lit(None).cast("string")).when(

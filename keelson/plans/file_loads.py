@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.contracts import Contract
 from keelson.functions.encode import JSON_OPTIONS
 from keelson.functions.parse import clean_datetime
 from keelson.functions.text import date_parts
-from keelson.plans import landing
+from keelson.plans.delivery import deliver
 from keelson.plans.ledger import Ledger
-from keelson.plans.publish import publish
 from keelson.plans.transactions import Run
 from keelson.sources.csv_files import csv_file_rows
 
@@ -38,6 +37,19 @@ def record_value(named: Column) -> Column:
     return F.to_json(F.map_from_entries(last), JSON_OPTIONS)
 
 
+def keyed_records(rows: DataFrame, contract: Contract, ingest_date: dt.date, date_field: str = "invoicedate") -> DataFrame:
+    """CSV records (file_name, record_no, header, fields) as messages with their date folder.
+
+    ``reason`` says why a record can't be loaded: it has more fields than its header."""
+    named = F.col("named")
+    day = F.coalesce(clean_datetime(field(named, date_field)).cast("date"), F.lit(ingest_date))
+    key = F.to_json(F.struct(*[field(named, k).alias(k) for k in contract.primary_keys]), JSON_OPTIONS)
+    reason = F.when(F.size("fields") > F.size("header"), "more fields than the header")
+    return rows.withColumn("named", named_fields()).select(
+        "file_name", "record_no", key.alias("key"), record_value(named).alias("value"), day.alias("date"), reason.alias("reason")) \
+        .select("file_name", "record_no", "key", "value", *[c.alias(n) for n, c in date_parts(F.col("date")).items()], "reason")
+
+
 def csv_to_bronze(spark: SparkSession, path: str, contract: Contract, ingest_date: dt.date, lake: str | None = None,
                   ledger_path: str | None = None, date_field: str = "invoicedate", servers: str | None = None) -> DataFrame:
     """Load CSV files below ``path`` in full: publish each record under the contract's key and
@@ -49,26 +61,10 @@ def csv_to_bronze(spark: SparkSession, path: str, contract: Contract, ingest_dat
     run = Run(spark, "csv_to_bronze", lake, ledger_path)
     ledger = Ledger(spark, run.ledger)
     run_id = ledger.next_run_id(contract.entity_name)
-    rows = csv_file_rows(spark, path, contract.delimiter or ",").withColumn("named", named_fields())
-    named = F.col("named")
-    day = F.coalesce(clean_datetime(field(named, date_field)).cast("date"), F.lit(ingest_date))
-    reason = F.when(F.size("fields") > F.size("header"), "more fields than the header")
-    key = F.to_json(F.struct(*[field(named, k).alias(k) for k in contract.primary_keys]), JSON_OPTIONS)
-    (rows.select("file_name", "record_no", key.alias("key"), record_value(named).alias("value"), day.alias("date"),
-                 "fields", reason.alias("reason"))
-     .select("file_name", "record_no", "key", "value", *[c.alias(n) for n, c in date_parts(F.col("date")).items()],
-             F.when(F.col("reason").isNotNull(), F.col("fields")).alias("quarantined"), "reason")
-     .write.parquet(f"{run.dir}/records"))
-    good = spark.read.parquet(f"{run.dir}/records").filter("reason is null").drop("quarantined", "reason")
-
-    produced = Observation("produced")
-    publish(good.select("key", "value").observe(produced, F.count("*").alias("rows")), contract.topic,
-            dump_path=f"{run.dir}/topic", servers=servers)
-    lines = run.prefix_path(contract)
-    landing.land_lines(good, lines, run_id=run_id)
-    landed = 0 if not produced.get["rows"] else landing.read_lines(spark, lines, with_run=True).filter(F.col("run_id") == run_id).count()
-    if produced.get["rows"] != landed:
-        raise RuntimeError(f"published {produced.get['rows']} records but landed {landed}")
+    rows = csv_file_rows(spark, path, contract.delimiter or ",")
+    keyed_records(rows, contract, ingest_date, date_field).write.parquet(f"{run.dir}/records")
+    records = spark.read.parquet(f"{run.dir}/records")
+    good, landed = deliver(records.filter("reason is null").drop("reason"), contract, run, run_id, servers)
     ledger.append([{"contract_id": contract.contract_id, "dataset": contract.entity_name, "run_id": run_id,
                     "watermark_type": "na", "rows_loaded": landed}])
     return good

@@ -14,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # of a repeated JSON key the last value counts
 }
 
 

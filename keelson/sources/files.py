@@ -41,7 +41,7 @@ def json_array_elements(body: Column) -> Column:
     arr = F.from_json(strip_bom(body), "array<string>")
     ok = arr.isNotNull() & F.forall(
         arr, lambda e: F.ltrim(e).startswith("{") & json_parses(e))
-    return F.when(F.ltrim(strip_bom(body)).startswith("[") & ok, arr)
+    return F.when(F.ltrim(strip_bom(body)).startswith("[") & json_parses(strip_bom(body)) & ok, arr)
 
 
 def classify(files: DataFrame) -> DataFrame:
