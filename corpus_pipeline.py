@@ -3,7 +3,10 @@ benchmark items, then encode what is left.
 
 Every stage is a function of (spark, docs, root), where ``root`` is the folder of the input
 tables.  Its result is written and read again before the next stage, so a lost executor
-costs at most the work of one stage."""
+costs at most the work of one stage.
+
+A null text counts as an empty one in every stage: empty texts are copies of each other and
+hold no benchmark item.  Columns of any name pass through."""
 
 from __future__ import annotations
 

@@ -11,6 +11,19 @@ from pyspark.sql import functions as F
 from keelson.llm.words import slices
 
 
+def free_name(docs: DataFrame, wanted: str) -> str:
+    """``wanted``, or a longer name if ``docs`` has a column of that name in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
+def quoted(name: str) -> str:
+    """A column name as written in expressions, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def annotate(docs: DataFrame, text_column: str, new: str, kind: str, start: Callable[[], Callable[[pa.Array], pa.Array]],
              slice_bytes: int = 1 << 20) -> DataFrame:
     """``docs`` with column ``new`` of type ``kind``.
@@ -26,7 +39,7 @@ def annotate(docs: DataFrame, text_column: str, new: str, kind: str, start: Call
                 yield pa.RecordBatch.from_arrays([*part.columns, work(part.column("text"))], ["rest", "text", "new"])
 
     # numbered fields, so that no column name can clash or need quoting
-    packed = docs.select(F.struct(F.lit(0).alias("f"), *[F.col(f"`{c}`").alias(f"f{n}") for n, c in enumerate(rest)]).alias("rest"),
+    packed = docs.select(F.struct(F.lit(0).alias("f"), *[F.col(quoted(c)).alias(f"f{n}") for n, c in enumerate(rest)]).alias("rest"),
                          F.col(text_column).alias("text"))
     done = packed.mapInArrow(run, f"rest {packed.schema['rest'].dataType.simpleString()}, text string, new {kind}")
     place = {c: F.col("rest")[f"f{n}"] for n, c in enumerate(rest)} | {text_column: F.col("text")}

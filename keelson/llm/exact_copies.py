@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.annotate import quoted
 from keelson.llm.store import written
 
 
@@ -54,14 +55,16 @@ def without_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column
     A null text counts as empty.  Of rows that share text and id one stays, whole.  All
     columns are kept as they are."""
     text = F.col(text_column)
-    others = [c for c in docs.columns if c != text_column]
-    row = F.struct(*[F.col(c) for c in others], text.isNull().alias("no text"))
-    order = F.struct(F.col(id_column), F.xxhash64(*[F.col(c) for c in others]), text.isNotNull())
+    # numbered fields, so that no column name can clash or need quoting; maps can't be hashed as they are
+    others = {c: f"f{n}" for n, c in enumerate(docs.columns) if c != text_column}
+    row = F.struct(text.isNull().alias("empty"), *[F.col(quoted(c)).alias(f) for c, f in others.items()])
+    plain = [F.col(quoted(c)).cast("string") if "map<" in kind else F.col(quoted(c)) for c, kind in docs.dtypes if c in others]
+    order = F.struct(F.col(id_column), F.xxhash64(*plain), text.isNotNull())
     whole = F.coalesce(text, F.lit(""))
     kept = (docs.select(content_hash(whole).alias("hash"), whole.alias("text"), row.alias("row"), order.alias("order"))
             .groupBy("hash", "text").agg(F.max_by("row", "order").alias("row")))
-    back = F.when(~F.col("row")["no text"], F.col("text")).alias(text_column)
-    return kept.select(*[back if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
+    back = F.when(~F.col("row")["empty"], F.col("text")).alias(text_column)
+    return kept.select(*[back if c == text_column else F.col("row")[others[c]].alias(c) for c in docs.columns])
 
 
 def document_exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ from keelson.session import new_run_dir
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 128 << 20  # compressed; a task starts a new archive beyond that
+READ_TASKS = 10_000  # at most; fewer archives than that are read by a task each
 LEAST_REVISIT_BYTES = 100  # shorter payloads are cheaper to repeat than to refer to
 RECORD = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -195,7 +196,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows, held = [], 0
                     yield pack(rows)
 
-    return archives.select("archive").repartition("archive").mapInArrow(run, CHUNKS)
+    tasks = max(1, min(archives.count(), READ_TASKS))
+    return archives.select("archive").repartitionByRange(tasks, "archive").mapInArrow(run, CHUNKS)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:

@@ -21,3 +21,15 @@ def test_stages_keep_columns_of_an_odd_table(spark, data_root, sf01):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             out = stage(spark, table, sf01)
             assert out.columns == docs.columns and out.count() <= table.count()
+        encoded = corpus_pipeline.STAGES[-1][1](spark, table, sf01)
+        assert {(r.n_tokens, len(r.token_ids)) for r in encoded.filter("coalesce(lang, '') = '' or doc_id = 2").collect()} <= {(0, 0)}
+
+
+def test_columns_of_any_name_pass_the_stages(spark, sf01):
+    docs = spark.sql("""
+        select id as doc_id, 'en' as lang, concat('a plain text number ', id div 2) as text, 1 as `no text`, 2 as `a.b`,
+               map('k', id) as notes, 3 as `Toxicity`, 4 as leaks, 5 as `earlier leaks`, 6 as hash from range(6)""")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, sf01)
+        assert out.columns == docs.columns
+        assert {str(r[3:]) for r in out.collect()} <= {str(r[3:]) for r in docs.collect()}
