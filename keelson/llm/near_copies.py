@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.llm.annotate import quoted
 from keelson.llm.components import components
 from keelson.llm.store import written
 from keelson.llm.words import hashed_words, mix, shingle_hashes, slices
@@ -438,7 +439,7 @@ def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column:
     Ids are taken to be unique; rows with a null id stay.  All columns are kept."""
     groups = near_copies(docs, id_column, text_column, shingle, percent)
     gone = groups.filter(F.col(id_column) != F.col("component_id")).select(id_column)
-    return docs.join(gone, id_column, "left_anti").select(docs.columns)
+    return docs.join(gone, id_column, "left_anti").select(*[quoted(c) for c in docs.columns])
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
