@@ -1,10 +1,11 @@
 """Positions from balanced slices equal a brute-force numbering, even with a hot group."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
-from keelson.operators.indexing import with_position
+from keelson.operators.indexing import slice_of, with_position
 
 
 def test_positions_match_brute_force(spark):
@@ -30,3 +31,25 @@ def test_global_order_with_ties(spark):
     assert [r.position for r in got] == list(range(1, 1001))
     assert [r.o for r in got] == sorted(r.o for r in got)
     assert with_position(df.where(F.lit(False)), ["o"]).count() == 0
+
+
+def test_slices_stay_even_with_an_outlier_a_hot_time_and_nulls(spark):
+    start, rnd = dt.datetime(2024, 1, 1), random.Random(3)
+    times = [dt.datetime(1900, 1, 1)] + [None] * 2000
+    times += [start] * 4000  # a bulk insert
+    times += [start + dt.timedelta(seconds=rnd.randrange(-10**6, 10**6)) for _ in range(6000)]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "at timestamp_ntz, id int")
+    sizes = [r["count"] for r in df.groupBy(slice_of(df, "at", 12, split_ties=True)).count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 2 * len(times) / 12
+    got = with_position(df, ["at"], slices=12).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(1, len(times) + 1))
+    assert [r["at"] for r in got] == sorted(times, key=lambda t: (t is not None, t or start))
+
+
+def test_positions_of_numbers_beyond_doubles_and_columns_that_cannot_be_hashed(spark):
+    rows = [((1 << 62) + i // 3, {"a": i}) for i in range(600)]
+    got = with_position(spark.createDataFrame(rows, "o long, m map<string,int>"), ["o"], slices=9).orderBy("position").collect()
+    assert [r.o for r in got] == [o for o, _ in rows]
+    prices = spark.createDataFrame([(i % 7 / 4,) for i in range(500)], "o double").selectExpr("cast(o as decimal(9,2)) as o")
+    got = with_position(prices, ["o"], slices=9).orderBy("position").collect()
+    assert [r.o for r in got] == sorted(r.o for r in got)
