@@ -11,6 +11,7 @@ from keelson.functions.parse import (DECIMAL_10_4_SHAPE, clean_datetime, pound_p
                                      sql_datetime)
 from keelson.session import new_run_dir
 from keelson.sources import files as fs
+from keelson.sources.folders import read_files, write_files
 
 DROPS_DATASET = "transactions"
 FIELDS = ["invoiceno", "stockcode", "description", "quantity", "invoicedate", "unitprice",
@@ -109,30 +110,27 @@ def data_records(body: Column) -> Column:
     return F.greatest(F.size(fs.csv_records(body)) - 1, F.lit(0)).cast("long")
 
 
-def lake_copy(spark: SparkSession, root: str) -> DataFrame:
-    """Copy each drop file into the lake unchanged and verify record counts.
+def lake_copy(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Copy each drop file below ``target`` (a fresh folder when None) byte for byte and verify
+    the copies.
 
-    Each file is written as its own object (one folder per source file); the copy is read
-    back and its records counted with the same parser as the source.  A mismatch fails."""
+    They are read back, and their records are counted with the same parser as the source's.  A
+    file with another count or other content fails the job."""
     sf = tables.load(spark, root, "source_files").where(F.col("dataset") == F.lit(DROPS_DATASET))
     base = new_run_dir(spark, "lake_copy")
-    target = f"{base}/lake/drops"
-    # the text writer ends each value with a newline, so a body's own final newline is
-    # left to it; the bytes of the copy equal the source's
-    body = F.when(F.col("body").endswith("\n"), F.expr("substring(body, 1, length(body) - 1)")) \
-        .otherwise(F.col("body"))
-    (sf.select(body.alias("value"), F.col("file_name").alias("source_file"))
-     .write.mode("overwrite").partitionBy("source_file").text(target))
-    copied = spark.read.schema("value string, source_file string").text(target, wholetext=True)
-    copied_counts = copied.join(sf.select(F.col("file_name").alias("source_file"), "delimiter"), "source_file") \
-        .select(F.col("source_file").alias("file_name"),
-                data_records(F.col("value")).alias("copied_records"))
-    source_counts = sf.select("file_name", data_records(F.col("body")).alias("source_records"))
-    out = source_counts.join(copied_counts, "file_name", "left") \
-        .select("file_name", "source_records", F.coalesce("copied_records", F.lit(0)).alias("copied_records"))
-    out.write.mode("overwrite").parquet(f"{base}/copy_check")
+    target = target or f"{base}/lake/drops"
+    write_files(sf, target)
+
+    def described(files: DataFrame, name: str) -> DataFrame:
+        body = F.coalesce("body", F.lit(""))
+        return files.select("file_name", data_records(body).alias(f"{name}_records"), F.sha2(body.cast("binary"), 256).alias(name))
+
+    copies = described(read_files(spark, target, DROPS_DATASET) if sf.head(1) else sf, "copied")
+    (described(sf, "source").join(copies, "file_name", "left")  # empty files aren't read back
+     .withColumns({"copied": F.coalesce("copied", F.sha2(F.lit(b""), 256)), "copied_records": F.coalesce("copied_records", F.lit(0))})
+     .write.parquet(f"{base}/copy_check"))
     checked = spark.read.parquet(f"{base}/copy_check")
-    bad = checked.where(F.col("source_records") != F.col("copied_records")).count()
+    bad = checked.where((F.col("source") != F.col("copied")) | (F.col("source_records") != F.col("copied_records"))).count()
     if bad:
-        raise RuntimeError(f"{bad} copied files lost or gained records")
-    return checked
+        raise RuntimeError(f"{bad} copied files differ from their source")
+    return checked.select("file_name", "source_records", "copied_records")
