@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.annotate import annotate
-from keelson.llm.words import FIRST, LOWER, eight_bytes, mix, text_bytes, word_spans
+from keelson.llm.words import FIRST, eight_bytes, mix, text_bytes, word_beginnings, word_spans
 
 BUCKETS = 1 << 16
 REPEATED = 0  # bucket of words that repeat the one before
@@ -27,21 +27,25 @@ KIND[0x61:0x7B], KIND[0x41:0x5B], KIND[0x30:0x3A], KIND[0x80:] = 0x61, 0x41, 0x3
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, bucket, value) of all features: how words begin, the shapes of their first and
-    last bytes, and repeats.  A value is the square root of the feature's share of words."""
+    """(text, bucket, value) of all features: whole words and their beginnings, the shapes of
+    their first and last bytes, and repeats.  A value is the square root of the feature's share
+    of its kind.  Text without blanks is read in overlapping pieces that cover all of it."""
     raw, at = text_bytes(texts)
     starts, ends, firsts = word_spans(raw, at)
-    size, text = ends - starts, np.repeat(np.arange(len(at) - 1), np.diff(firsts))
-    begin = eight_bytes(LOWER[raw])[1][starts] & FIRST[np.minimum(size, 8)]
+    ends_size, text = np.minimum(ends - starts, 2), np.repeat(np.arange(len(at) - 1), np.diff(firsts))
     kinds = eight_bytes(KIND[raw])[1]
-    shape = (kinds[starts] & FIRST[np.minimum(size, 2)]) + ((kinds[ends - np.minimum(size, 2)] & FIRST[np.minimum(size, 2)]) << np.uint64(32))
+    shape = (kinds[starts] & FIRST[ends_size]) + ((kinds[ends - ends_size] & FIRST[ends_size]) << np.uint64(32))
+    pieces, first_pieces = word_beginnings(texts, (4,))
+    owner = np.repeat(np.arange(len(at) - 1), np.diff(first_pieces))
+    again = np.flatnonzero((pieces[1:, -1] == pieces[:-1, -1]) & (owner[1:] == owner[:-1]))
     bucket = lambda x, salt: (mix(x + np.uint64(salt << 56)) >> np.uint64(48)).astype(np.int64)
-    again = np.flatnonzero((begin[1:] == begin[:-1]) & (size[1:] == size[:-1]) & (text[1:] == text[:-1]))
-    key = np.concatenate([text * BUCKETS + bucket(begin & FIRST[4], 1), text * BUCKETS + bucket(shape, 2),
-                          text[again] * BUCKETS + REPEATED])
-    found, times = np.unique(key, return_counts=True)
-    owner = found // BUCKETS
-    return owner, found % BUCKETS, np.sqrt(times / np.diff(firsts)[owner])
+    found = []
+    for owners, buckets, firsts in ((text, bucket(shape, 2), firsts), (owner, bucket(pieces[:, 0], 1), first_pieces),
+                                    (owner, bucket(pieces[:, 1], 3), first_pieces),
+                                    (owner[again], np.full(len(again), REPEATED), first_pieces)):
+        key, times = np.unique(owners * BUCKETS + buckets, return_counts=True)
+        found.append((key // BUCKETS, key % BUCKETS, np.sqrt(times / np.diff(firsts)[key // BUCKETS])))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 @dataclass

@@ -21,10 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.store import shared_uri, written
+from keelson.llm.store import written
 from keelson.llm.word_ids import default_vocabulary, word_ids
 from keelson.llm.words import slices
-from keelson.session import new_run_dir
+from keelson.session import new_run_dir, shared_uri
 
 MAGIC = b"TOKENS01"
 BLOCK = 512  # bits counted by one directory entry

@@ -39,3 +39,16 @@ def test_nothing_rated(spark):
     model = fit_grades(docs, spark.createDataFrame([], "doc_id long, grade int"))
     assert grade_texts(docs, model).first().tail_probability == 0.5
     assert grade_texts(docs.limit(0), model).collect() == []
+
+
+def test_whole_words_and_texts_without_blanks_are_read(spark):
+    rng = random.Random(4)
+    # made up for the test: grades differ only in how long words end, or deep inside a run of letters
+    word = lambda grade: "inter" + ("national" if grade else "mediate")
+    wide = lambda grade: "".join(rng.choice("天地人山水火") for _ in range(40)) + ("金木土" if grade else "木土金") + "日月" * 5
+    rows = [(i, make(i % 2), i % 2) for i in range(400) for make in ((lambda g: " ".join([word(g), "x", "yz"][:rng.randint(1, 3)])),
+                                                                     wide)[i // 2 % 2:i // 2 % 2 + 1]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = fit_grades(docs.filter("doc_id < 300"), docs.select("doc_id", "grade").filter("doc_id < 300"))
+    got = grade_texts(docs.filter("doc_id >= 300"), model).collect()
+    assert np.mean([r.selected == (r.grade == 1) for r in got]) > 0.95
