@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.annotate import annotate
-from keelson.llm.words import FIRST, eight_bytes, mix, text_bytes, word_beginnings, word_spans
+from keelson.llm.words import FIRST, eight_bytes, mix, slices, text_bytes, word_beginnings, word_spans
 
 BUCKETS = 1 << 16
 REPEATED = 0  # bucket of words that repeat the one before
@@ -48,6 +48,16 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def sample_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of many texts, found for a few at a time and kept in small numbers."""
+    found, before = [], 0
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 20):
+        text, bucket, value = features(part.column("text"))
+        found.append(((text + before).astype(np.int32), bucket.astype(np.int32), value.astype(np.float32)))
+        before += part.num_rows
+    return tuple(map(np.concatenate, zip(*found))) if found else features(texts)
+
+
 @dataclass
 class GradeModel:
     weights: np.ndarray
@@ -66,7 +76,7 @@ def fit(texts: pa.Array, grades: np.ndarray, steps: int = 150, rate: float = 0.3
     """Fit weights and thresholds by descent on the likelihood of the grades 0, 1, 2 ..."""
     top = max(1, int(grades.max(initial=0)))
     model = GradeModel(np.zeros(BUCKETS), np.linspace(-1.0, 1.0, top) if top > 1 else np.zeros(1))
-    text, bucket, value = features(texts)
+    text, bucket, value = sample_features(texts)
     squares, limit_squares = np.full(BUCKETS, 1e-8), np.full(top, 1e-8)
     for _ in range(steps if len(texts) else 0):
         above = model.reaches(np.bincount(text, model.weights[bucket] * value, len(texts)))
@@ -102,7 +112,9 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, rows_per_grade: int = 3000,
     sample = (docs.filter(F.length("text") <= longest).select("doc_id", "text")
               .join(F.broadcast(chosen), "doc_id").toArrow().to_pandas())
     sample = sample.sort_values(["doc_id", "text"]).drop_duplicates("doc_id")
-    return fit(pa.array(sample.text, pa.string()), sample.grade.to_numpy(np.int64))
+    texts, grades = pa.array(sample.text, pa.string()), sample.grade.to_numpy(np.int64)
+    del sample  # the texts are held once
+    return fit(texts, grades)
 
 
 def grade_texts(docs: DataFrame, model: GradeModel, least_grade: int = 1, text_column: str = "text") -> DataFrame:
