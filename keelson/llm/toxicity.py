@@ -2,26 +2,34 @@
 
 Every word is the sum of hashed embeddings of its beginnings and its whole; filters one, two and three
 words wide slide over the whole text, and the strongest answer of each filter decides.
-The network is fitted with numpy on a bounded sample of labelled rows and has a fixed
-size, so each task gets a copy.  The score that counts as toxic is calibrated for each
-language; the language is told from the text itself."""
+The network has a fixed size, so each task gets a copy.  It learns from all labelled rows: tasks
+train copies on their own slices, and the copies are averaged.  The score that counts as toxic is
+calibrated for each language; the language is told from the text itself."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.annotate import annotate, free_name
-from keelson.llm.words import word_beginnings
+from keelson.llm.near_copies import likely
+from keelson.llm.store import written
+from keelson.llm.words import slices, word_beginnings
 
 BEGINNINGS = (3, 4, 5, 6, 8)  # bytes
 BUCKETS = 1 << 16
 WIDTHS = (1, 2, 3)
-TOGETHER = 200  # texts of the sample that are hashed or scored at a time
+TOGETHER = 200  # labelled texts that are scored at a time
+SLICE = 4000  # labelled texts in a file; a copy of the network learns from one or two files
+SLICE_WORDS = 1 << 22  # a slice with more words than this ends early
+BLOCKS = 64  # into which the weights are cut to be averaged
+STEPS = 50  # to which an answer of the network is rounded when limits are chosen, for each unit
 GAP = 3  # empty words after each text, so that no filter spans two texts
 
 
@@ -52,6 +60,15 @@ class Network:
             self.weights[f"filter{w}"] = small(w, self.size, self.filters) * 3
         self.squares = {k: np.full_like(v, 1e-6) for k, v in self.weights.items()}
 
+    def state(self) -> np.ndarray:
+        """All weights and their squared gradients in one row."""
+        return np.concatenate([a.ravel() for part in (self.weights, self.squares) for a in part.values()])
+
+    def restore(self, state: np.ndarray) -> None:
+        for part in (self.weights, self.squares):
+            for name, old in part.items():
+                part[name], state = state[:old.size].reshape(old.shape).copy(), state[old.size:]
+
     def embed(self, rows: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Embedded words with a gap after each text, and where each text begins."""
         text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
@@ -127,73 +144,147 @@ class Network:
                 self.learn("words", gradient, found)
 
 
-def best_limit(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The limit with the best F1 score, half-way between the values on either side."""
-    order = np.argsort(-logits)
-    found = np.cumsum(toxic[order])
-    f1 = 2 * found / (np.arange(1, len(order) + 1) + toxic.sum())
+def best_limit(logits: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> float:
+    """The limit with the best F1 score, half-way between the values on either side.
+
+    At each of ``logits`` there are so many ``texts``, of which so many are ``toxic``."""
+    order = np.argsort(-logits, kind="stable")
+    order = order[texts[order] > 0]
+    f1 = 2 * np.cumsum(toxic[order]) / (np.cumsum(texts[order]) + toxic.sum())
     k = int(f1.argmax())
     low = logits[order[k + 1]] if k + 1 < len(order) else logits[order[k]] - 1
     return float(logits[order[k]] + low) / 2
 
 
-def fit(texts: list[str], toxic: np.ndarray, languages: list[str], epochs: int = 6, batch: int = 32) -> Network:
-    """Fit a network; every fourth text is kept for the limits.  Without both toxic and other
-    texts nothing can be learned, and every score is below one half."""
-    network, names = Network(), sorted(set(languages) | {""})
-    split = []  # a few texts at a time, as hashing takes many times their size
-    for a in range(0, len(texts), TOGETHER):
-        rows, firsts = buckets(pa.array(texts[a:a + TOGETHER], pa.string()))
-        split += [rows[a:b].astype(np.uint16) for a, b in zip(firsts[:-1], firsts[1:])]
-    language = np.array([names.index(x) for x in languages], int)
-    counts = np.full((BUCKETS, len(names)), 0.1)
-    for t, n in zip(split, language):
-        np.add.at(counts[:, n], t[:, 1], 1)
-    network.languages = np.log(counts / counts.sum(0)).astype(np.float32)
-    network.limits = np.full(len(names), 30.0)
-    if len(set(toxic.tolist())) < 2:
-        return network
-    share = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
-    kept = np.arange(len(texts)) % 4 == 3
-    rng = np.random.default_rng(7)
-    for _ in range(epochs):
-        order = rng.permutation(np.flatnonzero(~kept))
-        for a in range(0, len(order), batch):
-            own = order[a:a + batch]
-            network.step([split[i] for i in own], toxic[own], share[own])
-    logits, told = [], []
-    for a in range(0, len(split), TOGETHER):
-        some = split[a:a + TOGETHER]
-        rows, firsts = np.concatenate(some), np.cumsum([0, *map(len, some)])
-        logits.append(network.logits(rows, firsts))
-        told.append(network.language(rows, firsts))
-    logits, told = np.concatenate(logits), np.concatenate(told)
-    overall = best_limit(logits, toxic)
-    for n in range(len(names)):
-        own = (told == n) & kept
-        few = min(toxic[own].sum(), (1 - toxic[own]).sum()) < 10
-        network.limits[n] = overall if few else best_limit(logits[own], toxic[own])
-    return network
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
-                 rows_per_class: int = 4000, longest: int = 20_000) -> Network:
-    """Fit a network to ``labels.toxic`` on at most ``rows_per_class`` toxic and as many other
-    documents, chosen by a hash of their id.
-
-    Labelled documents longer than ``longest`` characters aren't used for fitting, so the
-    sample has a size limit.  ``learn`` says which ids may be learned from; rows with a null
-    label, id or text teach nothing, and of repeated rows one does."""
+def hashed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], pd.DataFrame]]:
+    """The hashed words of each text and the other columns, for a slice of the rows at a time."""
+    split, rest, words = [], [], 0
+    for batch in batches:
+        for piece in slices(batch, "text", 1 << 20):
+            rows, firsts = buckets(piece.column("text"))
+            split += [rows[a:b].astype(np.uint16) for a, b in zip(firsts[:-1], firsts[1:])]
+            rest.append(piece.select(["lang", "toxic", "kept"]).to_pandas())
+            words += len(rows)
+            if len(split) >= 2 * SLICE or words > SLICE_WORDS:
+                yield split, pd.concat(rest, ignore_index=True)
+                split, rest, words = [], [], 0
+    if split:
+        yield split, pd.concat(rest, ignore_index=True)
+
+
+def in_blocks(values: np.ndarray, weight: int = 1) -> pa.RecordBatch:
+    parts = np.array_split(values.astype(np.float32), BLOCKS)
+    return pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([weight] * BLOCKS, pa.int64()),
+                                       pa.array([p.tobytes() for p in parts], pa.binary())], ["block", "weight", "values"])
+
+
+def added(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+          size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted sum of all arrays of ``size`` numbers that ``work`` gives in blocks, and the
+    weight of those that aren't zero at each place.  Each block is summed up in one task."""
+    def run(batches):
+        sums = {}
+        for batch in batches:
+            for block, weight, raw in zip(*(batch.column(n).to_pylist() for n in range(3))):
+                values = np.frombuffer(raw, np.float32)
+                total = sums.setdefault(block, np.zeros((2, len(values))))
+                total[0] += values.astype(np.float64) * weight
+                total[1] += (values != 0) * weight
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([t.tobytes() for t in sums.values()], pa.binary())],
+                                         ["block", "sums"])
+
+    blocks = rows.mapInArrow(work, "block int, weight long, values binary").repartition("block").mapInArrow(run, "block int, sums binary")
+    found = [np.frombuffer(r.sums).reshape(2, -1) for r in sorted(blocks.collect(), key=lambda r: r.block)]
+    return tuple(np.concatenate(found, 1)) if found else (np.zeros(size), np.zeros(size))
+
+
+def language_words(rows: DataFrame, names: list[str]) -> np.ndarray:
+    """How typical each bucket is of each language, from the words of all ``rows``."""
+    def run(batches):
+        counts = np.zeros(BUCKETS * len(names))
+        for split, rest in hashed_slices(batches):
+            language = np.repeat([names.index(x) for x in rest.lang], [len(t) for t in split])
+            counts += np.bincount(np.concatenate(split)[:, 1].astype(int) * len(names) + language, minlength=len(counts))
+        yield in_blocks(counts)
+
+    counts = added(rows, run, BUCKETS * len(names))[0].reshape(BUCKETS, -1) + 0.1
+    return np.log(counts / counts.sum(0)).astype(np.float32)
+
+
+def learn_round(rows: DataFrame, network: Network, share: tuple[float, float], seed: int, epochs: int, batch: int = 32) -> None:
+    """Let a copy of the network learn from each slice of ``rows``, then move every weight by
+    the mean of its moves in the slices that moved it."""
+    start = network.state()
+
+    def run(batches):
+        for split, rest in hashed_slices(batches):
+            own, rng = Network(), np.random.default_rng(seed)
+            own.restore(start)
+            toxic, use = rest.toxic.to_numpy(np.float32), np.flatnonzero(~rest.kept)
+            weight = np.where(toxic == 1, share[1], share[0])
+            for _ in range(epochs):
+                order = rng.permutation(use)
+                for a in range(0, len(order), batch):
+                    some = order[a:a + batch]
+                    own.step([split[i] for i in some], toxic[some], weight[some])
+            if len(use):
+                yield in_blocks(own.state() - start, len(use))
+
+    moves, weights = added(rows, run, len(start))
+    network.restore((start + moves / np.maximum(weights, 1)).astype(np.float32))
+
+
+def set_limits(rows: DataFrame, network: Network) -> None:
+    """Set the limit of each language by the texts that the network hasn't learned from."""
+    def run(batches):
+        for split, rest in hashed_slices(batches):
+            for a in range(0, len(split), TOGETHER):
+                some, own = split[a:a + TOGETHER], rest[a:a + TOGETHER]
+                words, firsts = np.concatenate(some), np.cumsum([0, *map(len, some)])
+                step = np.round(np.clip(network.logits(words, firsts), -50, 50) * STEPS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(network.language(words, firsts), pa.int64()), pa.array(step),
+                                                  pa.array(own.kept), pa.array(own.toxic, pa.int64())], ["told", "step", "kept", "toxic"])
+
+    found = (rows.mapInArrow(run, "told long, step long, kept boolean, toxic long").groupBy("told", "step", "kept")
+             .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).toPandas())
+    best = lambda own: best_limit(own.step.to_numpy() / STEPS, own.toxic.to_numpy(), own.texts.to_numpy())
+    overall = best(found.groupby("step", as_index=False)[["texts", "toxic"]].sum())
+    for n in range(len(network.limits)):
+        own = found[(found.told == n) & found.kept]
+        few = min(own.toxic.sum(), (own.texts - own.toxic).sum()) < 10
+        network.limits[n] = overall if few else best(own)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, rounds: int = 3, epochs: int = 2) -> Network:
+    """Fit a network to ``labels.toxic`` on the whole texts of all labelled documents.
+
+    Tasks learn from slices of the documents at the same time, and after each of the ``rounds``
+    what they learned is put together; a slice is read ``epochs`` times a round.  Every fourth
+    text is kept for the limits.
+
+    ``learn`` says which ids may be learned from; rows with a null label, id or text teach
+    nothing, and of repeated rows one does.  Without both toxic and other texts nothing can be
+    learned, and every score is below one half."""
     able = labels.filter("doc_id is not null and toxic in (0, 1)").filter(F.lit(True) if learn is None else learn)
-    able = able.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64("doc_id")
-    chosen = [able.filter(F.col("toxic") == t).orderBy(order, "doc_id").limit(rows_per_class) for t in (0, 1)]
-    sample = (docs.filter(F.length("text") <= longest).select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-              .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").toArrow().to_pandas())
-    sample = sample.sort_values(["doc_id", "text"]).drop_duplicates("doc_id").sample(frac=1, random_state=3)
-    texts, toxic, languages = sample.text.tolist(), sample.toxic.to_numpy(np.float32, copy=True), sample.lang.tolist()
-    del sample
-    return fit(texts, toxic, languages)
+    able = able.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = likely(docs.filter("text is not null").withColumnRenamed("doc_id", "id"), able.select(F.col("doc_id").alias("id")))
+    # one shuffle brings together the rows and the label of an id
+    both = texts.select(F.col("id").alias("doc_id"), F.struct("text", F.coalesce("lang", F.lit("")).alias("lang")).alias("row")) \
+        .unionByName(able, allowMissingColumns=True)
+    rows = (both.repartition(max(1, -(-able.count() // SLICE)), "doc_id")
+            .groupBy("doc_id").agg(F.min("row").alias("row"), F.max("toxic").alias("toxic"))
+            .filter("row is not null and toxic is not null").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id"))
+    rows = written(rows.select("row.*", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3).alias("kept")), "labelled-texts")
+
+    counts = rows.groupBy("lang", "toxic").count().collect()
+    of = [sum(r["count"] for r in counts if r.toxic == t) for t in (0, 1)]
+    names = sorted({r.lang for r in counts} | {""})
+    network = Network(languages=language_words(rows, names), limits=np.full(len(names), 30.0))
+    if all(of):
+        for n in range(rounds):
+            learn_round(rows, network, tuple(0.5 * sum(of) / t for t in of), 7 + n, epochs)
+        set_limits(rows, network)
+    return network
 
 
 def score_toxicity(docs: DataFrame, network: Network, text_column: str = "text", score: str = "score") -> DataFrame:

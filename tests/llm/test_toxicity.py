@@ -69,3 +69,16 @@ def test_documents(spark, data_root):
     judged = [(r.predicted, labels[r.doc_id]) for r in rows if r.held_out and r.doc_id in labels]
     assert np.mean([p == t for p, t in judged]) > 0.96
     assert sum(p and t for p, t in judged) > 0.8 * sum(t for _, t in judged)
+
+
+def test_every_labelled_text_teaches(spark, monkeypatch):
+    """A bad word (made up for the test) that only very long texts have is learned too."""
+    rows = made_up_rows(1200, 3)
+    docs = [r[:3] for r in rows] + [(5000 + i, "tion erha " * 2100 + "blarg" * (i % 2), "aa") for i in range(60)]
+    labels = [(r[0], r[3]) for r in rows] + [(5000 + i, i % 2) for i in range(60)]
+    monkeypatch.setattr("keelson.llm.toxicity.SLICE", 400)
+    network = fit_toxicity(spark.createDataFrame(docs, "doc_id long, text string, lang string"),
+                           spark.createDataFrame(labels, "doc_id long, toxic int"))
+    said = network.scores(pa.array(["tion erha blarg", "tion erha tion", *[r[1] for r in made_up_rows(200, 4)]]))
+    assert said[0] >= 0.5 > said[1]
+    assert np.mean((said[2:] >= 0.5) == [r[3] for r in made_up_rows(200, 4)]) > 0.97
