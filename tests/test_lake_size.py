@@ -1,6 +1,6 @@
 """Landed lines take little room in the lake, whichever job lands them."""
 
-from keelson.plans.transactions import snapshot_to_bronze
+from keelson.plans.transactions import reset_and_replay, snapshot_to_bronze
 
 
 def packed(files):
@@ -9,3 +9,7 @@ def packed(files):
 
 def test_snapshot(spark, sf01):
     assert packed(snapshot_to_bronze(spark, sf01).inputFiles())
+
+
+def test_replay(spark, sf01):
+    assert packed(reset_and_replay(spark, sf01).inputFiles())
