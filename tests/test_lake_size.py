@@ -1,6 +1,10 @@
 """Landed lines take little room in the lake, whichever job lands them."""
 
+import glob
+
+from keelson.plans.contract_runs import multi_dataset_run
 from keelson.plans.transactions import reset_and_replay, snapshot_to_bronze
+from keelson.session import work_root
 
 
 def packed(files):
@@ -13,3 +17,8 @@ def test_snapshot(spark, sf01):
 
 def test_replay(spark, sf01):
     assert packed(reset_and_replay(spark, sf01).inputFiles())
+
+def test_run_over_all_contracts(spark, sf01):
+    multi_dataset_run(spark, sf01)
+    lakes = f"{work_root(spark).removeprefix('file:')}/keelson/multi_dataset_run/*/lake"
+    assert packed(glob.glob(f"{lakes}/**/part-*", recursive=True))
