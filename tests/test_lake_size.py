@@ -3,6 +3,7 @@
 import glob
 
 from keelson.plans.contract_runs import multi_dataset_run
+from keelson.plans.scheduled import scheduled_run
 from keelson.plans.transactions import reset_and_replay, snapshot_to_bronze
 from keelson.session import work_root
 
@@ -22,3 +23,7 @@ def test_run_over_all_contracts(spark, sf01):
     multi_dataset_run(spark, sf01)
     lakes = f"{work_root(spark).removeprefix('file:')}/keelson/multi_dataset_run/*/lake"
     assert packed(glob.glob(f"{lakes}/**/part-*", recursive=True))
+
+def test_scheduled_run(spark, sf01, scratch):
+    scheduled_run(spark, sf01, lake=f"{scratch}/lake", ledger_path=f"{scratch}/ledger")
+    assert packed(glob.glob(f"{scratch}/lake/**/part-*", recursive=True))
