@@ -16,14 +16,17 @@ def test_snapshot(spark, sf01):
     assert packed(snapshot_to_bronze(spark, sf01).inputFiles())
 
 
-def test_replay(spark, sf01):
-    assert packed(reset_and_replay(spark, sf01).inputFiles())
+def test_replay(spark, sf01, scratch):
+    reset_and_replay(spark, sf01, lake=f"{scratch}/lake", ledger_path=f"{scratch}/ledger")
+    assert packed(glob.glob(f"{scratch}/lake/**/part-*", recursive=True))
+
 
 def test_run_over_all_contracts(spark, sf01):
     multi_dataset_run(spark, sf01)
     lakes = f"{work_root(spark).removeprefix('file:')}/keelson/multi_dataset_run/*/lake"
     assert packed(glob.glob(f"{lakes}/**/part-*", recursive=True))
 
+
 def test_scheduled_run(spark, sf01, scratch):
     scheduled_run(spark, sf01, lake=f"{scratch}/lake", ledger_path=f"{scratch}/ledger")
     assert packed(glob.glob(f"{scratch}/lake/**/part-*", recursive=True))
