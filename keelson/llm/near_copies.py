@@ -44,6 +44,7 @@ class Bands:
         self.parts: list[int] = []
         self.most_differences: list[int] = []
         self.edges: dict[int, np.ndarray] = {}
+        self.marks: dict[int, np.ndarray] = {}
 
     def _extend(self, size: int) -> None:
         while self.from_size[-1] <= size:
@@ -74,6 +75,12 @@ class Bands:
             self.edges[parts] = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
         return self.edges[parts]
 
+    def numbers(self, band: int) -> np.ndarray:
+        """A hash for each part of a band."""
+        if band not in self.marks:
+            self.marks[band] = mix(np.arange(self.parts[band], dtype=np.uint64) + np.uint64(band << 40))
+        return self.marks[band]
+
 
 def set_label(elements: np.ndarray) -> int:
     """A signed 64-bit label of a set of hashes."""
@@ -91,11 +98,11 @@ def part_hashes(elements: np.ndarray, bands: Bands) -> np.ndarray:
             continue  # only equal sets are similar here, and those share a label
         at = np.concatenate([[0], np.searchsorted(elements, bands.cuts(parts)), [len(elements)]])
         full = at[1:] > at[:-1]
-        number = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
         # Two sets agree in a part that isn't empty unless both have k or fewer such parts;
         # only then are their empty parts needed too.
         keep = full if full.sum() > k else slice(None)
-        found.append(mix(mix(number) + (sums[at[1:]] - sums[at[:-1]]))[keep])
+        ends = sums[at]
+        found.append(mix((bands.numbers(band) + (ends[1:] - ends[:-1]))[keep]))
     return np.concatenate(found)
 
 
@@ -171,6 +178,26 @@ def possible(i: int, first: int, apart: np.ndarray, sizes: np.ndarray, maps: np.
     return others[able[np.argsort(-share[able], kind="stable")]], float(share.max())
 
 
+def folded(bits: bytes, width: int) -> int:
+    """A bitmap as one number, folded to ``width`` bytes."""
+    number, size = int.from_bytes(bits, "little"), len(bits)
+    while size > width:
+        size //= 2
+        number = (number >> 8 * size) | (number & ((1 << 8 * size) - 1))
+    return number
+
+
+def pair_possible(sizes: tuple[int, int], bits: tuple[bytes, bytes], percent: int) -> bool:
+    """Whether two sets may be similar by their sizes and bitmaps.
+
+    Most tiles hold two sets that only share a passage; this settles them without arrays."""
+    width = min(map(len, bits))
+    a, b = (folded(own, width) for own in bits)
+    both = (a & b).bit_count()
+    overlap = min(sizes[0] - a.bit_count(), sizes[1] - b.bit_count()) + both
+    return 100 * overlap >= percent * (sum(sizes) - overlap)
+
+
 class Tile:
     """The sets that meet in a tile, ordered by size.
 
@@ -264,7 +291,7 @@ def in_tiles(members: DataFrame, percent: int, look: Callable[[list, Tile], list
         for _, tile in groupby(rows, key=lambda r: r[:3]):
             tile = list(tile)
             *_, blocks, _, groups, sizes, bits = zip(*tile)
-            if len(set(groups)) > 1:
+            if len(set(groups)) > 1 and (len(tile) > 2 or pair_possible(sizes, bits, percent)):
                 found += look(tile, Tile(groups, blocks, sizes, [np.frombuffer(b, np.uint64) for b in bits], percent))
             if len(found) > 10_000:
                 yield pack(found)

@@ -138,6 +138,14 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(*eight_bytes(LOWER[raw]), starts, ends), firsts
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different ones of ``numbers`` in order.  Sorting is faster here than numpy's hash table."""
+    numbers = np.sort(numbers)
+    new = np.ones(len(numbers), bool)
+    np.not_equal(numbers[1:], numbers[:-1], out=new[1:])
+    return numbers[new]
+
+
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``size`` words; a text with
     fewer words has its whole sequence as the only one, a text without words has none."""
@@ -147,7 +155,7 @@ def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> list[np.
     found = []
     for a, b in zip(firsts[:-1], firsts[1:]):
         if b - a >= size:
-            found.append(np.unique(runs[a:b - size + 1]))
+            found.append(distinct(runs[a:b - size + 1]))
         elif b > a:
             whole = words[a]
             for w in words[a + 1:b]:

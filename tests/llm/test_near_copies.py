@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from keelson.llm.near_copies import near_copies, without_near_copies
+from keelson.llm.near_copies import Tile, bitmap, near_copies, pair_possible, similar, without_near_copies
 
 
 def brute_force(docs, shingle, percent):
@@ -88,3 +89,17 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == frame.columns
     wanted = {i for i, (_, component) in brute_force(docs, 5, 80).items() if i == component}
     assert {r.doc_id for r in kept.collect()} == wanted | {None}
+
+
+def test_two_sets_are_judged_without_a_tile():
+    random_sets, ruled_out = np.random.default_rng(5), 0
+    for size in range(1, 400):
+        a = np.unique(random_sets.integers(0, 2**64, size, dtype=np.uint64))
+        kept = a[random_sets.random(size) < random_sets.choice([0.3, 0.8, 0.9, 1])]
+        b = np.unique(np.append(kept, random_sets.integers(0, 2**64, 1 + size // 20, dtype=np.uint64)))
+        sizes, maps = (len(a), len(b)), [bitmap(a), bitmap(b)]
+        possible = pair_possible(sizes, tuple(m.tobytes() for m in maps), 80)
+        assert possible == (len(Tile((1, 2), (0, 0), sizes, maps, 80).hopeful()) > 0)
+        assert possible or not similar(a, b, 80)
+        ruled_out += not possible
+    assert ruled_out > 50
