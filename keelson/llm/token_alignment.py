@@ -1,9 +1,9 @@
 """Aligns the tokens that two tokenizers make of the same texts.
 
 Vocabulary A is byte-level and given as JSON text; vocabulary B is a sentence-piece model.
-Both encode a text completely.  Where an A token and a B token end at the same byte and the
-next ones both begin with a blank, the documents are cut into windows of token ids.  Windows
-repeat, as words do, so the alignment of each is worked out once and found again by its ids.
+Both encode a text completely.  Neither has tokens that go on past a blank before a visible
+character, so texts are cut there into windows.  Windows repeat, as words do, so each is encoded
+and aligned once and found again by its text.
 
 Within a window, tokens form groups: the shortest runs of A and B tokens that cover the same
 bytes.  An A token and a B token are linked where they share bytes.  How often two ids are
@@ -12,11 +12,12 @@ piece of it at a time."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,15 @@ from pyspark.sql import functions as F
 from keelson.llm.annotate import annotate
 from keelson.llm.byte_pairs import PATTERN
 from keelson.llm.store import written
-from keelson.llm.word_ids import default_vocabulary, word_ids
+from keelson.llm.word_ids import default_vocabulary
 from keelson.llm.words import slices
 from keelson.session import shared_uri
 
-REMEMBERED = 400_000  # distinct windows kept by a worker before it starts afresh
+REMEMBERED = 400_000  # distinct windows kept by a task before it starts afresh
+TOGETHER = 20_000  # new windows aligned at once
+LONGEST = 100  # characters of a window worth remembering
+UNEVEN = re.compile(r"^ | (?:\s|$)").search  # texts with blanks that begin no word
+CUT = re.compile(r"(?<=[^ ]) (?=\S)").split
 PAIRS = 8_000_000  # counted pairs that a task holds at a time
 ALIGNMENT = "struct<n_a: long, n_b: long, groups: string, links: binary>"
 
@@ -56,18 +61,19 @@ class Vocabularies:
         return len(self.a_bytes()), len(self.b_bytes())
 
     def a_bytes(self) -> list[bytes]:
-        names, byte = word_ids(self.a, plain=True).library.get_vocab(), byte_alphabet()
+        file, byte = json.loads(self.a), byte_alphabet()
+        names = file["model"]["vocab"] | {token["content"]: token["id"] for token in file["added_tokens"]}
         out = [b""] * (max(names.values()) + 1)
         for name, i in names.items():
             out[i] = bytes(byte[c] for c in name)
         return out
 
-    def a_encoder(self):
+    def a_encoder(self, names: list[bytes]):
         """Encodes ordinary text by A.  Its ids give the order of the merges, as those of
         byte-level vocabularies do; special tokens are never made."""
         from tiktoken import Encoding
-        special = word_ids(self.a, plain=True).library.get_added_tokens_decoder()
-        ranks = {piece: i for i, piece in enumerate(self.a_bytes()) if piece and i not in special}
+        special = {token["id"] for token in json.loads(self.a)["added_tokens"]}
+        ranks = {piece: i for i, piece in enumerate(names) if piece and i not in special}
         return Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def b_model(self):
@@ -86,89 +92,84 @@ class Vocabularies:
         return "<u4" if a * b <= 1 << 32 else "<u8"
 
 
-class Windows(dict):
-    """(groups, links) by the packed ids of a window, worked out when first asked for."""
-
-    def __init__(self, a_sizes: np.ndarray, b_sizes: np.ndarray, pair_type: str):
-        super().__init__()
-        self.a_sizes, self.b_sizes = a_sizes.tolist(), b_sizes.tolist()
-        self.pair_code = "I" if pair_type == "<u4" else "Q"
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        a, b = (memoryview(ids).cast("i").tolist() for ids in window)
-        i = j = i0 = j0 = 0
-        a_end, b_end = self.a_sizes[a[0]], self.b_sizes[b[0]]
-        groups, links = [], []
-        while True:
-            links.append(b[j] * len(self.a_sizes) + a[i])
-            step = a_end - b_end
-            i += step <= 0
-            j += step >= 0
-            if not step:
-                groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-                i0, j0 = i, j
-                if i == len(a):
-                    break
-            if step <= 0:
-                a_end += self.a_sizes[a[i]]
-            if step >= 0:
-                b_end += self.b_sizes[b[j]]
-        self[window] = found = ";".join(groups), array(self.pair_code, links).tobytes()
-        return found
-
-
 class Aligner:
     """Aligns the tokens of many texts at a time."""
 
     def __init__(self, words: Vocabularies):
-        self.a, self.b = words.a_encoder(), words.b_model()
-        self.pieces = [pa.array(p, pa.binary()) for p in (words.a_bytes(), words.b_bytes())]
-        self.sizes = [np.array([len(x.as_py()) for x in p], np.int64) for p in self.pieces]
-        self.marked = [np.array([x.as_py()[:1] == b" " for x in p]) for p in self.pieces]
-        self.windows = Windows(*self.sizes, words.pair_type())
-
-    def spelled(self, which: int, ids: list[np.ndarray]) -> tuple[bytes, np.ndarray]:
-        """The bytes of all tokens together, and where those of each text end."""
-        tokens = np.concatenate([np.zeros(0, np.int32), *ids])
+        names = words.a_bytes(), words.b_bytes()
+        self.a, self.b, self.pair_type = words.a_encoder(names[0]), words.b_model(), words.pair_type()
+        self.pieces = [pa.array(own, pa.binary()) for own in names]
+        self.sizes = [np.array([*map(len, own)], np.int64) for own in names]
+        # the ids as text, each twice: inside its part of a group and at the end of that
+        self.ids = pa.array([f"{i}{sign}" for own, signs in zip(names, (",|", ",;")) for i in range(len(own)) for sign in signs])
+        # with B tokens that go on past a blank, only whole texts can be encoded apart
+        self.crossing = any(re.search(rb"[^ ] ", name) for name in names[1])
+        self.windows: dict[str, tuple[str, bytes, int, int] | None] = {}
+
+    def cut(self, text: str) -> list[str]:
+        """The windows of a text, without the blank that each begins with."""
+        if self.crossing:
+            return [text]
+        return CUT(text) if UNEVEN(text) else text.split(" ")
+
+    def spelled(self, which: int, tokens: np.ndarray, counts: list[int]) -> list[bytes]:
+        """The bytes of each window's tokens."""
         data = self.pieces[which].take(pa.array(tokens)).buffers()[2]
-        ends = np.cumsum(np.concatenate([[0], self.sizes[which][tokens]]))
-        return data.to_pybytes() if data else b"", ends[np.cumsum([0, *map(len, ids)])]
+        ends = np.concatenate([[0], np.cumsum(self.sizes[which][tokens])])[np.cumsum([0, *counts])].tolist()
+        return [*map((data.to_pybytes() if data else b"").__getitem__, map(slice, ends, ends[1:]))]
+
+    def learn(self, windows: list[str]) -> None:
+        """Align the tokens of new windows; None stands for those that the tokens don't spell."""
+        for start in range(0, len(windows), TOGETHER):
+            some = windows[start:start + TOGETHER]
+            spaced = [f" {window}" for window in some]
+            ids = [[*map(self.a, spaced)], self.b.encode(some, num_threads=1)]
+            flat = [np.fromiter(chain.from_iterable(own), np.int64) for own in ids]
+            counts = [[*map(len, own)] for own in ids]
+            able = [x == y == text.encode() for x, y, text in zip(*map(self.spelled, (0, 1), flat, counts), spaced)]
+            if not all(able):
+                self.windows.update(dict.fromkeys(some))
+                flat = [own[np.repeat(able, n)] for own, n in zip(flat, counts)]
+                some, *counts = ([*compress(x, able)] for x in (some, *counts))
+            if some:
+                self.windows.update(zip(some, zip(*self.aligned(*flat, np.cumsum(counts[0]), np.cumsum(counts[1])), *counts)))
+
+    def aligned(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> tuple[list[str], list[bytes]]:
+        """Groups and links of windows whose tokens spell the same bytes; the cuts say how many
+        tokens there are up to the end of each window."""
+        a_ends, b_ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        ends = np.union1d(a_ends, b_ends)  # between two of these lies one link
+        links = b[np.searchsorted(b_ends, ends)] * len(self.sizes[0]) + a[np.searchsorted(a_ends, ends)]
+        packed, size = links.astype(self.pair_type).tobytes(), np.dtype(self.pair_type).itemsize
+        link_cuts = [0, *(size * (np.searchsorted(ends, a_ends[a_cuts - 1]) + 1)).tolist()]
+
+        # A group's A tokens stand before its B tokens, so each moves behind the others' earlier ones.
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        a_groups, b_groups = (np.cumsum(last) - last for last in (a_last, b_last))
+        signed = np.zeros(len(a) + len(b), np.int64)
+        signed[np.arange(len(a)) + np.concatenate([[0], np.flatnonzero(b_last) + 1])[a_groups]] = 2 * a + a_last
+        signed[np.arange(len(b)) + (np.flatnonzero(a_last) + 1)[b_groups]] = 2 * (len(self.sizes[0]) + b) + b_last
+        texts = self.ids.take(pa.array(signed))
+        at = np.frombuffer(texts.buffers()[1], np.int32, len(signed) + 1)[a_cuts + b_cuts].tolist()
+        groups = map(texts.buffers()[2].to_pybytes().decode().__getitem__, map(slice, [0, *at], [end - 1 for end in at]))
+        return [*groups], [*map(packed.__getitem__, map(slice, link_cuts, link_cuts[1:]))]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
-        ids = [[np.array(self.a(text), np.int32) for text in spaced],
-               [np.array(x, np.int32) for x in self.b.encode([text[1:] for text in spaced], num_threads=1)]]
-        (a_data, a_at), (b_data, b_at) = self.spelled(0, ids[0]), self.spelled(1, ids[1])
-        able = [n for n, text in enumerate(spaced)
-                if text and a_data[a_at[n]:a_at[n + 1]] == b_data[b_at[n]:b_at[n + 1]] == text.encode()]
-        groups, links = [""] * len(spaced), [b""] * len(spaced)
-        counts = np.zeros((2, len(spaced)), np.int64)
-        if able:
-            counts[:, able] = [[len(own[n]) for n in able] for own in ids]
-            for n, group, link in zip(able, *self.aligned(*([own[n] for n in able] for own in ids))):
-                groups[n], links[n] = group, link
-        return pa.StructArray.from_arrays(
-            [pa.array(counts[0]), pa.array(counts[1]), pa.array(groups), pa.array(links, pa.binary())],
-            ["n_a", "n_b", "groups", "links"])
-
-    def aligned(self, a: list[np.ndarray], b: list[np.ndarray]) -> tuple[list[str], list[bytes]]:
-        """Groups and links of texts whose tokens spell the same bytes."""
-        text_ends = np.cumsum([len(ids) for ids in a])
-        a, b = np.concatenate(a), np.concatenate(b)
-        a_ends, b_ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-        place = np.searchsorted(b_ends, a_ends)
-        a_next = np.flatnonzero(b_ends[place] == a_ends) + 1  # behind each shared end
-        b_next = place[a_next - 1] + 1
-        cut = np.isin(a_next, text_ends)  # each text ends a window
-        cut[:-1] |= self.marked[0][a[a_next[:-1]]] & self.marked[1][b[b_next[:-1]]]
-        a_cuts, b_cuts = np.concatenate([[0], a_next[cut]]), np.concatenate([[0], b_next[cut]])
-        pack = lambda ids, cuts: map(ids.tobytes().__getitem__, map(slice, (4 * cuts[:-1]).tolist(), (4 * cuts[1:]).tolist()))
         if len(self.windows) > REMEMBERED:
             self.windows.clear()
-        groups, links = zip(*map(self.windows.__getitem__, zip(pack(a, a_cuts), pack(b, b_cuts))))
-        ends = [0, *np.searchsorted(a_cuts, text_ends).tolist()]
-        return ([";".join(groups[x:y]) for x, y in zip(ends, ends[1:])],
-                [b"".join(links[x:y]) for x, y in zip(ends, ends[1:])])
+        cut = [self.cut(text) if text else [] for text in texts.to_pylist()]
+        new = [*set().union(*cut).difference(self.windows)]
+        self.learn(new)
+        rows = []
+        for windows in cut:
+            found = [*map(self.windows.__getitem__, windows)]
+            groups, links, n_a, n_b = zip(*found) if found and None not in found else ((), (), (), ())
+            rows.append((sum(n_a), sum(n_b), ";".join(groups), b"".join(links)))
+        for window in new:
+            if len(window) > LONGEST:
+                del self.windows[window]
+        kinds = {"n_a": pa.int64(), "n_b": pa.int64(), "groups": pa.string(), "links": pa.binary()}
+        return pa.StructArray.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds.values())], [*kinds])
 
 
 def align_tokens(docs: DataFrame, words: Vocabularies, text_column: str = "text", new: str = "alignment") -> DataFrame:
@@ -191,7 +192,7 @@ def pair_counts(links: DataFrame, words: Vocabularies, column: str = "links") ->
         pairs, counts = np.zeros(0, kind), np.zeros(0, np.int64)
         pack = lambda: pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(counts)], ["pair", "n"])
         for batch in batches:
-            for some in slices(batch, "links", 16 << 20):
+            for some in slices(batch, "links", 4 << 20):
                 new, n = np.unique(np.frombuffer(b"".join(some.column("links").to_pylist()), kind), return_counts=True)
                 pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
@@ -248,7 +249,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, words: Vocabularies) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PairTable(files, kind)
         for batch in batches:
-            for some in slices(batch, "links", 16 << 20):
+            for some in slices(batch, "links", 4 << 20):
                 packed = some.column("links").to_pylist()
                 links = np.frombuffer(b"".join(packed), kind)
                 ends = np.cumsum([0, *map(len, packed)]) // links.itemsize

@@ -3,9 +3,10 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from keelson.llm.token_alignment import Vocabularies, align_tokens, alignment_digests, document_alignment
+from keelson.llm.token_alignment import Aligner, Vocabularies, align_tokens, alignment_digests, document_alignment
 from keelson.llm.word_ids import default_vocabulary, word_ids
 
 
@@ -62,6 +63,23 @@ def test_equals_comparing_all_pairs(spark, words):
     assert alignment_digests(docs.limit(0), words).collect() == []
 
 
+def test_cuts_beside_all_kinds_of_blanks(spark, words):
+    rng = random.Random(5)
+    parts = [" ", "  ", "\t", "\n", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "?", "!?", "a", "the", "7", "漢", "\x1f?"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(600)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert [tuple(r)[1:] for r in sorted(alignment_digests(docs, words).collect())] == expected(texts, words)
+
+
+def test_repeated_words_are_encoded_once(words):
+    aligner, asked = Aligner(words), []
+    encode = aligner.a
+    aligner.a = lambda text: asked.append(text) or encode(text)
+    for _ in range(2):
+        aligner(pa.array(["the cat saw the cat", "the cat", None]))
+    assert sorted(asked) == [" cat", " saw", " the"]
+
+
 def test_groups_and_other_columns_stay(spark, words):
     docs = spark.createDataFrame([("tokenization matters" * 30_000, 1), ("", None)], "text string, alignment int")
     long, empty = align_tokens(docs, words, new="tokens").collect()
