@@ -12,7 +12,7 @@ most frequent words and pairs are also known to every task, which saves moving m
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,12 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm import packing
 from keelson.llm.store import written
 from keelson.llm.words import hashed_words, mix, slices
 
-DISHES = 1 << 15  # frequent words that every task knows
+DISHES = 1 << 20  # frequent words that every task knows
 PAIRS = 1 << 20  # frequent pairs that every task knows
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
+RARE_PAIR, RARE_WORD = np.uint64(2 << 62), np.uint64(3 << 62)  # first bits of their keys
+PAIR = "context long, word long, count long, tables double"
+PART = 1 << 20  # tokens whose pairs are counted in one part
+RANGE = 1 << 16  # frequent words whose sums are added up together
 SLICE = 12 << 20  # bytes of text handled at once
 STRENGTH = 1.0  # concentration of all restaurants
 SWEEPS, DRAWS = 8, 5
@@ -55,18 +60,22 @@ class Shortlist:
     """The frequent words: sorted hashes, and of each its rank by count."""
     words: np.ndarray
     ranks: np.ndarray
+    parts: int  # in which pairs are counted
+    find: Callable[[np.ndarray], np.ndarray] | None = None
 
     def dishes(self, words: np.ndarray) -> np.ndarray:
         """The rank of each word; rare words have the number after the last."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.ranks[at], len(self.words))
+        if self.find is None:
+            self.find = packing.finder(self.words)
+        return np.append(self.ranks, len(self.words))[self.find(words)]
 
-    def codes(self, words: np.ndarray) -> np.ndarray:
-        """The rank of each frequent word, the hash of each rare one."""
-        found = self.dishes(words)
-        return np.where(found < len(self.words), found, words.view(np.int64))
+    def codes(self, words: np.ndarray, dishes: np.ndarray | None = None) -> np.ndarray:
+        """The rank of each frequent word, the hash of each rare one as a negative number."""
+        found = self.dishes(words) if dishes is None else dishes
+        return np.where(found < len(self.words), found, words.view(np.int64) | np.iinfo(np.int64).min)
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"find": None}  # each task makes its own
 
     def contexts(self, codes: np.ndarray) -> np.ndarray:
         """The word before each one; that of a text's first word is the end of another."""
@@ -74,22 +83,67 @@ class Shortlist:
 
 
 def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(contexts.view(np.uint64) + np.uint64(1)) + words.view(np.uint64)
+    """A number for each pair: of frequent words their ranks, else a hash."""
+    hashed = mix(contexts.view(np.uint64) + np.uint64(1)) + words.view(np.uint64)
+    return np.where((contexts < 0) | (words < 0), hashed >> np.uint64(2) | RARE_PAIR, (contexts << 32 | words).view(np.uint64))
+
+
+def word_keys(codes: np.ndarray) -> np.ndarray:
+    """A number for each rare word that no pair has."""
+    return codes.view(np.uint64) | RARE_WORD
 
 
 def pair_counts(docs: DataFrame, shortlist: Shortlist) -> DataFrame:
-    """(context, word, count): how often each word follows each other one, as codes."""
+    """How often each word follows each other one: blocks of context, word, count and tables (one).
+
+    ``near`` blocks have pairs of frequent words, ``again`` blocks those seen more than once."""
+    parts = shortlist.parts
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 codes = shortlist.codes(tokens(part.column("text"))[0])
                 contexts = shortlist.contexts(codes)
-                _, at, times = np.unique(pair_keys(contexts, codes), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(contexts[at]), pa.array(codes[at]), pa.array(times)],
-                                                 ["context", "word", "n"])
+                keys, at, times = np.unique(pair_keys(contexts, codes), return_index=True, return_counts=True)
+                yield packing.deal(keys, parts, contexts[at], codes[at], times)
+
+    def add(found: pa.Table) -> pa.Table:
+        context, word, times = packing.together(found, 3)
+        keys = pair_keys(context, word)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        context, word, count = context[order[starts]], word[order[starts]], np.add.reduceat(times[order], starts)
+        near, again = (context >= 0) & (word >= 0), count > 1
+        kinds = [(n, a) for n in (False, True) for a in (False, True)]
+        chosen = [np.flatnonzero((near == n) & (again == a)) for n, a in kinds]
+        blocks = packing.batch([found["part"][0].as_py()] * 4, [(context[c], word[c], count[c], np.ones(len(c))) for c in chosen])
+        return pa.Table.from_arrays([*blocks.columns, *(pa.array(k) for k in zip(*kinds))], [*blocks.schema.names, "near", "again"])
+
+    return (docs.select("text").mapInArrow(run, packing.BLOCKS).groupBy("part")
+            .applyInArrow(add, f"{packing.BLOCKS}, near boolean, again boolean").filter("size > 0"))
+
+
+def pair_rows(pairs: DataFrame) -> DataFrame:
+    """(context, word, count, tables) of each pair in blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, (context, word, count, tables) in packing.blocks(batch, 4):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (context, word, count, tables.view(float)))],
+                                                 ["context", "word", "count", "tables"])
+
+    return pairs.select("part", "size", "data").mapInArrow(run, PAIR)
+
+
+def pair_sizes(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The different counts of pairs in falling order, and how many pairs have each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, columns in packing.blocks(batch, 4):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(columns[2], return_counts=True))], ["count", "n"])
 
-    return (docs.select("text").mapInArrow(run, "context long, word long, n long")
-            .groupBy("context", "word").agg(F.sum("n").alias("count")))
+    found = (pairs.select("part", "size", "data").mapInArrow(run, "count long, n long").groupBy("count")
+             .agg(F.sum("n").alias("pairs")).orderBy(F.desc("count")).toArrow())
+    return found["count"].to_numpy(), found["pairs"].to_numpy()
 
 
 def discount(counts: np.ndarray, times: np.ndarray | int = 1) -> float:
@@ -122,18 +176,42 @@ def by_word(pairs: DataFrame, **sums: tuple[Column, Column]) -> DataFrame:
     return pairs.select(F.inline(F.array(*sides))).groupBy("word").agg(*(F.sum(n).alias(n) for n in sums))
 
 
+def frequent_sums(pairs: DataFrame, words: int) -> np.ndarray:
+    """For each of the frequent ``words`` by rank: the customers that followed it, its tables
+    in all restaurants, and the tables of its own restaurant.  ``pairs`` are near blocks."""
+    ranges = [slice(k, k + RANGE) for k in range(0, words, RANGE)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, words))
+        for batch in batches:
+            for _, (context, word, count, tables) in packing.blocks(batch, 4):
+                for total, who, what in zip(sums, (context, word, context), (count.astype(float), tables.view(float), tables.view(float))):
+                    np.add.at(total, who, what)
+        if sums.any():
+            yield packing.batch([*range(len(ranges))], [tuple(sums[:, r]) for r in ranges])
+
+    def add(found: pa.Table) -> pa.Table:
+        total = sum(columns.view(float) for _, columns in packing.blocks(found, 3))
+        return pa.Table.from_batches([packing.batch([found["part"][0].as_py()], [tuple(total)])])
+
+    found = (pairs.select("part", "size", "data").mapInArrow(run, packing.BLOCKS).groupBy("part")
+             .applyInArrow(add, packing.BLOCKS).toArrow())
+    sums = np.zeros((3, words))
+    for part, columns in packing.blocks(found, 3):
+        sums[:, ranges[part]] = columns.view(float)
+    return sums
+
+
 def placed(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``pairs`` with the tables of their context (opened) and the customers that their word
-    has in the parent (sent).  Only rare words are joined by a shuffle."""
+    """``pairs`` with the tables of a rare context (opened) and the customers that a rare word
+    has in the parent (sent).  Frequent words aren't joined."""
     found = []
-    frequent = lambda name: F.col(name).between(0, DISHES - 1)
-    for some in (frequent, lambda name: ~frequent(name)):
-        for others in (frequent, lambda name: ~frequent(name)):
-            part = pairs.filter(some("context") & others("word"))
-            for side, kind, value in (("context", some, "opened"), ("word", others, "sent")):
-                table = words.filter(kind("word")).select(F.col("word").alias(side), value)
-                part = part.join(F.broadcast(table) if kind is frequent else table, side)
-            found.append(part.select(*pairs.columns, "opened", "sent"))
+    for rare in (("context",), ("word",), ("context", "word")):
+        part = pairs.filter(" and ".join(f"{side} {'<' if side in rare else '>='} 0" for side in ("context", "word")))
+        for side, value in (("context", "opened"), ("word", "sent")):
+            part = (part.join(words.select(F.col("word").alias(side), value), side) if side in rare
+                    else part.withColumn(value, F.lit(0.0)))
+        found.append(part.select("context", "word", "count", "tables", "opened", "sent"))
     return reduce(DataFrame.union, found)
 
 
@@ -148,36 +226,60 @@ class Parent:
         return self.probabilities[np.searchsorted(self.customers, sent)]
 
     @classmethod
-    def seated(cls, *words: DataFrame) -> Parent:
+    def seated(cls, frequent: np.ndarray, *words: DataFrame) -> Parent:
+        """``frequent`` has the customers of frequent words, ``words`` those of rare ones (sent)."""
         found = (reduce(DataFrame.union, [w.select("sent") for w in words]).groupBy("sent")
-                 .agg(F.count("*").alias("words")).orderBy("sent").toArrow())  # few different numbers
-        sent = found["sent"].to_numpy()
-        return cls(sent, *rare_probabilities(sent.astype(np.int64), found["words"].to_numpy()))
+                 .agg(F.count("*").alias("words")).toArrow())  # few different numbers
+        sent, times = np.unique(frequent[frequent > 0], return_counts=True)
+        sent, at = np.unique(np.concatenate([sent, found["sent"].to_numpy()]), return_inverse=True)
+        times = np.bincount(at, np.concatenate([times, found["words"].to_numpy()]), len(sent))
+        return cls(sent, *rare_probabilities(sent.astype(np.int64), times))
 
 
-def seat_pairs(pairs: DataFrame, words: DataFrame, parent: Parent, less: float, seed: int, draws: int = 1) -> DataFrame:
-    """(context, word, count, tables) after all customers of each pair came in anew."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in batches:
-            count, opened, sent = (np.asarray(batch.column(c)) for c in ("count", "opened", "sent"))
-            opens = (STRENGTH + less * opened) * parent.of(sent)
-            tables = sum(seat(count, opens, less, rng) for _ in range(draws)) / draws
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("context", "word", "count")), pa.array(tables)],
-                                             ["context", "word", "count", "tables"])
+@dataclass
+class Restaurants:
+    """What seating a pair depends on."""
+    chances: np.ndarray  # of frequent words in the parent
+    opened: np.ndarray  # tables of their own restaurants
+    parent: Parent
+    less: float
+
+    def opens(self, context: np.ndarray, word: np.ndarray, opened: np.ndarray | float = 0.0, sent: np.ndarray | float = 0.0) -> np.ndarray:
+        """The weight of a new table; ``opened`` and ``sent`` are those of rare words."""
+        opened = np.where(context < 0, opened, self.opened[np.maximum(context, 0)])
+        chances = self.chances[np.maximum(word, 0)]
+        if (word < 0).any():
+            chances = np.where(word < 0, self.parent.of(sent), chances)
+        return (STRENGTH + self.less * opened) * chances
+
+    def gains(self, count: np.ndarray, tables: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """What log10 of a word's probability gains by having followed its context."""
+        return np.log10(1 + (count - self.less * tables) / opens)
+
+    def word_scores(self, count: np.ndarray, sent: np.ndarray, opened: np.ndarray) -> np.ndarray:
+        return np.log10(self.parent.of(sent) * (STRENGTH + self.less * opened) / (STRENGTH + count))
+
+
+def seat_near(pairs: DataFrame, state: Restaurants, seed: int, draws: int = 1) -> DataFrame:
+    """Blocks of pairs of frequent words after all customers of each pair came in anew."""
+    def change(part: int, context: np.ndarray, word: np.ndarray, count: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, ...]:
+        rng, opens = np.random.default_rng([seed, part]), state.opens(context, word)
+        return context, word, count, sum(seat(count, opens, state.less, rng) for _ in range(draws)) / draws
 
-    return placed(pairs, words).mapInArrow(run, "context long, word long, count long, tables double")
+    return packing.repacked(pairs, 4, change)
 
 
-def pair_scores(pairs: DataFrame, words: DataFrame, parent: Parent, less: float) -> DataFrame:
-    """(key, score): what log10 of a word's probability gains by having followed its context."""
+def seat_far(pairs: DataFrame, words: DataFrame, state: Restaurants, seed: int, draws: int = 1) -> DataFrame:
+    """The same for rows of pairs with a rare word; ``words`` are the rare ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in batches:
-            context, word, count, tables, opened, sent = (np.asarray(c) for c in batch.columns)
-            gain = np.log10(1 + (count - less * tables) / ((STRENGTH + less * opened) * parent.of(sent)))
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(context, word).view(np.int64)), pa.array(gain)], ["key", "score"])
+            context, word, count, _, opened, sent = map(np.asarray, batch.columns)
+            opens = state.opens(context, word, opened, sent)
+            tables = sum(seat(count, opens, state.less, rng) for _ in range(draws)) / draws
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)], ["context", "word", "count", "tables"])
 
-    return placed(pairs, words).mapInArrow(run, "key long, score double")
+    return placed(pairs, words).mapInArrow(run, PAIR)
 
 
 def rare_probabilities(counts: np.ndarray, words: np.ndarray, seed: int = 2) -> tuple[np.ndarray, float]:
@@ -201,36 +303,75 @@ def rare_probabilities(counts: np.ndarray, words: np.ndarray, seed: int = 2) ->
     return mean, unseen
 
 
-def seat_all(pairs: DataFrame) -> tuple[DataFrame, DataFrame, Parent, float]:
-    """Seat the counted pairs.  Returns them with their tables, each word with its count, its
-    customers in the parent (sent) and the tables of its own restaurant (opened), the parent,
-    and the discount."""
-    once, again = pairs.filter("count = 1"), pairs.filter("count > 1")
-    less = discount(np.array([1, 2]), np.array([once.count(), again.filter("count = 2").count()]))
+@dataclass
+class Seating:
+    """The seated pairs and words.  Near pairs are blocks, far ones rows."""
+    near: DataFrame
+    far: DataFrame
+    rare: DataFrame  # word, count, sent (its customers in the parent), opened (tables of its own restaurant)
+    counts: np.ndarray  # of frequent words as contexts
+    sent: np.ndarray  # of frequent words
+    state: Restaurants
+
+
+def seating(pairs: DataFrame, words: int) -> Seating:
+    """Seat the counted pairs, sweep by sweep; ``words`` says how many frequent words there are."""
+    less = discount(*pair_sizes(pairs))
+    near, far = pairs.filter("near"), pairs.filter("not near")
+    near_again, far_again = near.filter("again"), pair_rows(far.filter("again"))
 
     # Only words with a pair seen again change from sweep to sweep.
-    one, none, more = F.lit(1), F.lit(0), (F.col("count") > 1).cast("int")
-    first = written(by_word(pairs, count=(F.col("count"), none), sent=(one, none), opened=(none, one),
+    one, none, more, tables = F.lit(1), F.lit(0), (F.col("count") > 1).cast("int"), F.col("tables")
+    first = written(by_word(pair_rows(far), count=(none, F.col("count")), sent=(one, none), opened=(none, one),
                             sent_again=(more, none), opened_again=(none, more)), "word-tables")
-    moves = F.col("sent_again") + F.col("opened_again") > 0
-    still = first.filter(~moves).select("word", "count", "sent", "opened")
-    fixed = first.filter(moves).select("word", "count", (F.col("sent") - F.col("sent_again")).alias("sent"),
-                                       (F.col("opened") - F.col("opened_again")).alias("opened"))
-    tables = F.col("tables")
+    moves, plain = F.col("sent_again") + F.col("opened_again") > 0, ("word", "count", "sent", "opened")
+    still, moving = (first.filter("word < 0").filter(m) for m in (~moves, moves))
+    fixed = moving.select("word", "count", (F.col("sent") - F.col("sent_again")).alias("sent"),
+                          (F.col("opened") - F.col("opened_again")).alias("opened"))
+
+    def add(sums: np.ndarray, table: DataFrame, *columns: str) -> np.ndarray:
+        """``sums`` of frequent words and what ``table`` has of them from pairs with rare words."""
+        found = table.filter("word >= 0").select("word", *columns).toArrow()
+        for total, column in zip(sums, columns):
+            total[found["word"].to_numpy()] += found[column].to_numpy()
+        return sums
+
+    again = frequent_sums(near_again, words)
+    firm = add(frequent_sums(near.filter("not again"), words), first.select(
+        "word", "count", (F.col("sent") - F.col("sent_again")).alias("sent"), (F.col("opened") - F.col("opened_again")).alias("opened")),
+        "count", "sent", "opened")
+    counts = firm[0] + again[0]
+    _, sent, opened = firm + add(again, first.select("word", none.alias("count"), "sent_again", "opened_again"),
+                                 "count", "sent_again", "opened_again")
+    rare = moving.select(*plain)
+    for sweep in range(SWEEPS + 1):
+        parent, last = Parent.seated(sent, still, rare), sweep == SWEEPS
+        chances = parent.of(sent).astype(np.float32)
+        state = Restaurants(chances, opened.astype(np.float32), parent, less)
+        moved, far_moved = seat_near(near_again, state, sweep, DRAWS if last else 1), seat_far(far_again, rare, state, sweep, DRAWS if last else 1)
+        if last:
+            moved, far_moved = written(moved, "pair-tables"), written(far_moved, "pair-tables")
+        table = written(fixed.union(by_word(far_moved, count=(none, none), sent=(tables, none), opened=(none, tables)))
+                        .groupBy("word").agg(*(F.sum(c).alias(c) for c in plain[1:])), "word-tables")
+        _, now_sent, opened = firm + add(frequent_sums(moved, words), table, "count", "sent", "opened")
+        if last:  # the parent was seated with the customers of the sweep before
+            rare = rare.select("word", "count", "sent").join(table.select("word", "opened"), "word")
+        else:
+            sent, rare = now_sent, table.filter("word < 0")
+    blocks = near.filter("not again").select("part", "size", "data").union(moved)
+    return Seating(blocks, pair_rows(far.filter("not again")).union(far_moved), written(still.select(*plain).union(rare), "word-tables"),
+                   counts, sent, Restaurants(chances, opened.astype(np.float32), parent, less))
 
-    def summed(seated: DataFrame) -> DataFrame:
-        moved = by_word(seated, count=(none, none), sent=(tables, none), opened=(none, tables))
-        return fixed.union(moved).groupBy("word").agg(*(F.sum(c).alias(c) for c in ("count", "sent", "opened")))
 
-    words = first.filter(moves).select("word", "count", "sent", "opened")
-    for sweep in range(SWEEPS):
-        parent = Parent.seated(still, words)
-        words = written(summed(seat_pairs(again, words, parent, less, sweep)), "word-tables")
-    parent = Parent.seated(still, words)
-    seated = written(seat_pairs(again, words, parent, less, SWEEPS, DRAWS), "pair-tables")
-    words = written(still.union(words.select("word", "count", "sent").join(
-        summed(seated).select("word", "opened"), "word")), "word-tables")
-    return once.withColumn("tables", F.lit(1.0)).union(seated), words, parent, less
+def seat_all(pairs: DataFrame) -> tuple[DataFrame, DataFrame, Parent, float]:
+    """Seat the counted pairs.  Returns rows of them with their tables, each word with its count, its
+    customers in the parent (sent) and the tables of its own restaurant (opened), the parent,
+    and the discount."""
+    found = seating(pairs, DISHES)
+    state, ranks = found.state, np.flatnonzero(found.counts)
+    frequent = pairs.sparkSession.createDataFrame(pa.table(
+        {"word": ranks, "count": found.counts[ranks], "sent": found.sent[ranks], "opened": state.opened[ranks].astype(float)}))
+    return pair_rows(found.near).union(found.far), frequent.union(found.rare), state.parent, state.less
 
 
 @dataclass
@@ -239,11 +380,11 @@ class LanguageModel:
 
     Each word of a text follows once and is once a context, so its score has both its
     probability in the parent and the share that its own restaurant leaves to the parent."""
-    scores: DataFrame  # key (of a word or pair), count (of a word), score
+    scores: DataFrame  # blocks of key (of a rare word or a pair), count (of a word), score
     shortlist: Shortlist
     word_scores: np.ndarray  # of frequent words, by rank
     frequent_counts: np.ndarray
-    pairs: np.ndarray  # keys of frequent pairs, sorted
+    pairs: np.ndarray  # mixed keys of frequent pairs, sorted
     frequent_pair_scores: np.ndarray
     train_tokens: int
     kinds: int
@@ -254,32 +395,48 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the tokens and pairs of all texts in ``docs`` (column text) and seat them."""
     counts = written(word_counts(docs), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(DISHES).toArrow().to_pandas()
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    top = counts.orderBy(F.desc("count"), "word").limit(DISHES).toArrow()
+    hashes, top_counts = top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()
     order = np.argsort(hashes)
-    shortlist = Shortlist(hashes[order], order)
+    parts = int(total) // PART + 12
+    shortlist = Shortlist(hashes[order], order, parts)
     pairs = written(pair_counts(docs, shortlist), "pair-counts")
-    seated, words, parent, less = seat_all(pairs)
-
-    sizes = pairs.groupBy("count").agg(F.count("*").alias("pairs")).orderBy(F.desc("count")).toArrow().to_pandas()
-    few = sizes["count"][sizes["pairs"].cumsum() <= PAIRS]
-    known = pair_scores(seated.filter(F.col("count") >= int(few.min())) if len(few) else seated.limit(0),
-                        words, parent, less).toArrow().to_pandas()
-    keys = known["key"].to_numpy(np.int64).view(np.uint64)
+    found = seating(pairs, len(hashes))
+    state = found.state
+
+    sizes, times = pair_sizes(pairs.filter("near"))
+    few = sizes[np.cumsum(times) <= PAIRS]
+    least = int(few.min()) if len(few) else np.iinfo(np.int64).max  # count of a pair that every task knows
+
+    def near_scores(known: bool) -> DataFrame:
+        def change(_: int, context: np.ndarray, word: np.ndarray, count: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, ...]:
+            at = np.flatnonzero((count >= least) == known)
+            context, word, count, tables = context[at], word[at], count[at], tables.view(float)[at]
+            gains = state.gains(count, tables, state.opens(context, word))
+            return pair_keys(context, word), np.zeros(len(at), np.int64), gains.astype(np.float32).astype(float)
+
+        return packing.repacked(found.near, 4, change)
+
+    def far_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in packing.gathered(batches):
+            context, word, count, tables, opened, sent = (c.to_numpy() for c in rows.columns)
+            keys = pair_keys(context, word)
+            yield packing.deal(keys, parts, keys, np.zeros(len(keys), np.int64),
+                               state.gains(count, tables, state.opens(context, word, opened, sent)))
+
+    def rare_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in packing.gathered(batches):
+            word, count, sent, opened = (c.to_numpy() for c in rows.columns)
+            yield packing.deal(word_keys(word), parts, word_keys(word), count.astype(np.int64), state.word_scores(count, sent, opened))
+
+    scores = (near_scores(False).union(placed(found.far, found.rare).mapInArrow(far_scores, packing.BLOCKS))
+              .union(found.rare.mapInArrow(rare_scores, packing.BLOCKS)))
+    keys, _, gains = packing.together(near_scores(True).toArrow(), 3)
+    keys, n = mix(keys.view(np.uint64)), len(hashes)  # evenly spread
     by_key = np.argsort(keys)
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, count, sent, opened = (np.asarray(c) for c in batch.columns)
-            score = np.log10(parent.of(sent) * (STRENGTH + less * opened) / (STRENGTH + count))
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count.astype(np.int64)), pa.array(score)],
-                                             ["key", "count", "score"])
-
-    scored = words.mapInArrow(score_words, "key long, count long, score double")
-    frequent = scored.filter(F.col("key").between(0, DISHES - 1)).orderBy("key").toArrow()
-    gains = pair_scores(seated, words, parent, less).select("key", F.lit(None).cast("long").alias("count"), "score")
-    return LanguageModel(scored.union(gains), shortlist, frequent["score"].to_numpy(), top["count"].to_numpy(np.int64),
-                         keys[by_key], known["score"].to_numpy(np.float32)[by_key], int(total), int(kinds), float(np.log10(parent.unseen)))
+    return LanguageModel(scores, shortlist, state.word_scores(found.counts[:n], found.sent[:n], state.opened[:n]), top_counts,
+                         keys[by_key], gains.view(float)[by_key].astype(np.float32), int(total), int(kinds),
+                         float(np.log10(state.parent.unseen)))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -289,50 +446,64 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
     row of ``docs``: the id column, n_tokens, n_known (tokens that the model has seen),
     base_score (add-one estimate), score and perplexity (per token).
 
-    Frequent words and pairs are scored where the text is; others meet their scores by a join."""
-    shortlist, seen = model.shortlist, model.frequent_counts
+    Frequent words and pairs are scored where the text is; others meet their scores in the part
+    of their key, which adds them up for each text."""
+    shortlist, seen, parts = model.shortlist, model.frequent_counts, model.shortlist.parts
     pairs, gains = model.pairs, np.append(model.frequent_pair_scores, np.float32(0))
-    scores = np.append(model.word_scores, 0.0)
+    scores, unseen = np.append(model.word_scores, 0.0), model.unseen_score
     smoothing = float(np.log10(model.train_tokens + model.kinds + 1))
     base = np.append(np.log10(seen + 1.0) - smoothing, 0.0)  # rare words follow later
-    summary = "tokens long, known long, base double, sum double"
+    sums = ["row", "tokens", "known", "base", "score"]
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("row"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    summary = f"id {id_type}, row long, tokens long, known long, base double, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = packing.finder(pairs)
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 words, firsts = tokens(part.column("text"))
                 row, dishes = np.asarray(part.column("row")), shortlist.dishes(words)
                 known = dishes < len(seen)
                 add = lambda x: np.add.reduceat(x, firsts[:-1])
-                whole = [np.diff(firsts), add(known.astype(np.int64)), add(base[dishes]),
-                         None]
-                codes = shortlist.codes(words)
+                codes = shortlist.codes(words, dishes)
                 keys = pair_keys(shortlist.contexts(codes), codes)
-                at = np.searchsorted(pairs, keys)
-                at[at == len(pairs)] = 0
-                near = pairs[at] == keys if len(pairs) else np.zeros(len(keys), bool)
-                whole[3] = add(scores[dishes] + gains[np.where(near, at, len(pairs))])
-                rare, far = np.flatnonzero(~known), np.flatnonzero(~near)
-                owners = np.repeat(row, np.diff(firsts))
-                # a text's own row has a key that doesn't exist, so that these rows are dealt evenly
-                keys = np.concatenate([mix(row.astype(np.uint64)), words[rare], keys[far]]).view(np.int64)
-                kind = np.repeat(np.array([0, 1, 2], np.int32), [len(row), len(rare), len(far)])
-                fill = lambda x: pa.concat_arrays([pa.array(x), pa.nulls(len(rare) + len(far), pa.array(x).type)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([row, owners[rare], owners[far]])), pa.array(keys), pa.array(kind), *map(fill, whole)],
-                    ["row", "key", "kind", "tokens", "known", "base", "sum"])
-
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("row"))
-    parts = rows.select("row", "text").mapInArrow(run, f"row long, key long, kind int, {summary}")
-    count, one_of = F.coalesce("count", F.lit(0)), lambda whole, word, pair: F.sum(
-        F.when(F.col("kind") == 0, whole).when(F.col("kind") == 1, word).otherwise(pair))
-    summed = (parts.join(model.scores, "key", "left").groupBy("row").agg(
-        F.sum("tokens").alias("n_tokens"),
-        one_of(F.col("known"), (count > 0).cast("long"), F.lit(0)).alias("n_known"),
-        one_of(F.col("base"), F.log10(count + 1.0) - smoothing, F.lit(0.0)).alias("base_score"),
-        one_of(F.col("sum"), F.coalesce("score", F.lit(model.unseen_score)), F.coalesce("score", F.lit(0.0))).alias("score")))
-    return (rows.select("row", F.col("id").alias(id_column)).join(summed, "row").drop("row")
-            .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
+                at = find(mix(keys))
+                whole = [row, np.diff(firsts), add(known.astype(np.int64)), add(base[dishes]),
+                         add(scores[dishes] + gains[at])]
+                owners, rare, far = np.repeat(row, np.diff(firsts)), np.flatnonzero(~known), np.flatnonzero(at == len(pairs))
+                keys = np.concatenate([word_keys(codes[rare]), keys[far]])
+                asked = packing.deal(keys, parts, np.concatenate([owners[rare], owners[far]]), keys)
+                # the texts' own rows are dealt evenly
+                own = pa.RecordBatch.from_arrays([pa.array((mix(row.view(np.uint64)) % np.uint64(parts)).astype(np.int32)),
+                                                  part.column("id"), *map(pa.array, whole)], ["part", "id", *sums])
+                for some in (asked, own):
+                    yield pa.RecordBatch.from_arrays(
+                        [some.column(f.name) if f.name in some.schema.names else pa.nulls(some.num_rows, f.type)
+                         for f in (*asked.schema, *own.schema.remove(0))], [*asked.schema.names, *own.schema.names[1:]])
+
+    def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
+        own = asked.filter(asked["data"].is_null()).select(["id", *sums])
+        row, key = packing.together(asked, 2)
+        keys, counts, values = packing.together(known, 3)
+        order = np.argsort(keys.view(np.uint64))
+        keys = np.append(keys[order].view(np.uint64), np.uint64(2**64 - 1))
+        counts, values = np.append(counts[order], 0), np.append(values.view(float)[order], 0.0)
+        key = key.view(np.uint64)
+        at = np.searchsorted(keys[:-1], key)
+        at[keys[at] != key] = len(order)
+        word, found = key >= RARE_WORD, at < len(order)
+        row, owner = np.unique(row, return_inverse=True)
+        add = lambda x: np.bincount(owner, x, len(row)).astype(float)
+        answers = [pa.nulls(len(row), own.schema.field("id").type), row, np.zeros(len(row), np.int64), add(word & found).astype(np.int64),
+                   add(np.where(word, np.log10(counts[at] + 1.0) - smoothing, 0.0)), add(np.where(word & ~found, unseen, values[at]))]
+        return pa.concat_tables([own, pa.table([a if isinstance(a, pa.Array) else pa.array(a) for a in answers], own.schema.names)])
+
+    asked = rows.mapInArrow(run, f"{packing.BLOCKS}, {summary}")
+    summed = (model.scores.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, summary).groupBy("row").agg(
+        F.max("id").alias(id_column), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score")))
+    return summed.drop("row").withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
 def kept_for_tests(id_column: str = "doc_id", parts: int = 7, part: int = 2) -> Column:

@@ -75,3 +75,16 @@ def test_odd_rows_and_learned_order(spark, monkeypatch):
     empty = lm.fit_language_model(frame.limit(0))
     assert lm.score_texts(frame.limit(3), empty).count() == 3
     assert lm.score_texts(frame.limit(0), model).collect() == []
+
+
+def test_pairs_are_moved_in_few_rows(spark):
+    rng = random.Random(3)
+    # made up for the test
+    texts = [" ".join(f"w{rng.randrange(200)}" for _ in range(500)) for _ in range(40)]
+    seen = Counter(p for t in texts for p in zip([None, *words(t)], words(t)))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = lm.fit_language_model(docs)
+    blocks = lm.pair_counts(docs, model.shortlist).collect()
+    assert len(seen) > 5000 and len(blocks) < 100 and sum(b["size"] for b in blocks) == len(seen)
+    assert sum(b["size"] for b in blocks if b.again) == sum(n > 1 for n in seen.values())
+    assert sum(len(b.data) for b in blocks) < 8 * len(seen)
