@@ -74,8 +74,12 @@ class Shortlist:
         found = self.dishes(words) if dishes is None else dishes
         return np.where(found < len(self.words), found, words.view(np.int64) | np.iinfo(np.int64).min)
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"find": None}  # each task makes its own
+    def __reduce__(self) -> tuple:
+        return Shortlist.restored, (packing.Columns((self.words, self.ranks)), self.parts)
+
+    @classmethod
+    def restored(cls, columns: packing.Columns, parts: int) -> Shortlist:
+        return cls(*columns, parts)
 
     def contexts(self, codes: np.ndarray) -> np.ndarray:
         """The word before each one; that of a text's first word is the end of another."""
@@ -238,15 +242,17 @@ class Parent:
 
 @dataclass
 class Restaurants:
-    """What seating a pair depends on."""
-    chances: np.ndarray  # of frequent words in the parent
-    opened: np.ndarray  # tables of their own restaurants
+    """What seating a pair depends on.  The columns are sent and opened of frequent words."""
+    frequent: packing.Columns
     parent: Parent
     less: float
+    chances: np.ndarray | None = None  # of frequent words in the parent, once they are asked for
 
     def opens(self, context: np.ndarray, word: np.ndarray, opened: np.ndarray | float = 0.0, sent: np.ndarray | float = 0.0) -> np.ndarray:
         """The weight of a new table; ``opened`` and ``sent`` are those of rare words."""
-        opened = np.where(context < 0, opened, self.opened[np.maximum(context, 0)])
+        if self.chances is None:
+            self.chances = self.parent.of(self.frequent[0])
+        opened = np.where(context < 0, opened, self.frequent[1][np.maximum(context, 0)])
         chances = self.chances[np.maximum(word, 0)]
         if (word < 0).any():
             chances = np.where(word < 0, self.parent.of(sent), chances)
@@ -293,8 +299,8 @@ def rare_probabilities(counts: np.ndarray, words: np.ndarray, seed: int = 2) ->
     tables, mean, unseen = np.ones(len(counts)), np.zeros(len(counts)), 0.0
     for sweep in range(SWEEPS):
         share = (STRENGTH + less * (tables * words).sum()) / kinds
-        draws = np.stack([seat(counts, np.full(len(counts), share), less, rng) for _ in range(20)])
-        tables = draws.mean(0)
+        draws = seat(np.tile(counts, 20), np.full(20 * len(counts), share), less, rng)
+        tables = draws.reshape(20, -1).mean(0)
         if sweep >= SWEEPS - DRAWS:
             share = (STRENGTH + less * (tables * words).sum()) / kinds
             total = (STRENGTH + (counts * words).sum()) * DRAWS
@@ -310,7 +316,6 @@ class Seating:
     far: DataFrame
     rare: DataFrame  # word, count, sent (its customers in the parent), opened (tables of its own restaurant)
     counts: np.ndarray  # of frequent words as contexts
-    sent: np.ndarray  # of frequent words
     state: Restaurants
 
 
@@ -346,8 +351,7 @@ def seating(pairs: DataFrame, words: int) -> Seating:
     rare = moving.select(*plain)
     for sweep in range(SWEEPS + 1):
         parent, last = Parent.seated(sent, still, rare), sweep == SWEEPS
-        chances = parent.of(sent).astype(np.float32)
-        state = Restaurants(chances, opened.astype(np.float32), parent, less)
+        state = Restaurants(packing.Columns((sent, opened)), parent, less)
         moved, far_moved = seat_near(near_again, state, sweep, DRAWS if last else 1), seat_far(far_again, rare, state, sweep, DRAWS if last else 1)
         if last:
             moved, far_moved = written(moved, "pair-tables"), written(far_moved, "pair-tables")
@@ -360,7 +364,7 @@ def seating(pairs: DataFrame, words: int) -> Seating:
             sent, rare = now_sent, table.filter("word < 0")
     blocks = near.filter("not again").select("part", "size", "data").union(moved)
     return Seating(blocks, pair_rows(far.filter("not again")).union(far_moved), written(still.select(*plain).union(rare), "word-tables"),
-                   counts, sent, Restaurants(chances, opened.astype(np.float32), parent, less))
+                   counts, Restaurants(packing.Columns((sent, opened)), parent, less))
 
 
 def seat_all(pairs: DataFrame) -> tuple[DataFrame, DataFrame, Parent, float]:
@@ -369,8 +373,9 @@ def seat_all(pairs: DataFrame) -> tuple[DataFrame, DataFrame, Parent, float]:
     and the discount."""
     found = seating(pairs, DISHES)
     state, ranks = found.state, np.flatnonzero(found.counts)
+    sent, opened = state.frequent
     frequent = pairs.sparkSession.createDataFrame(pa.table(
-        {"word": ranks, "count": found.counts[ranks], "sent": found.sent[ranks], "opened": state.opened[ranks].astype(float)}))
+        {"word": ranks, "count": found.counts[ranks], "sent": sent[ranks], "opened": opened[ranks]}))
     return pair_rows(found.near).union(found.far), frequent.union(found.rare), state.parent, state.less
 
 
@@ -382,15 +387,18 @@ class LanguageModel:
     probability in the parent and the share that its own restaurant leaves to the parent."""
     scores: DataFrame  # blocks of key (of a rare word or a pair), count (of a word), score
     shortlist: Shortlist
-    word_scores: np.ndarray  # of frequent words, by rank
-    frequent_counts: np.ndarray
-    pairs: np.ndarray  # mixed keys of frequent pairs, sorted
-    frequent_pair_scores: np.ndarray
+    words: packing.Columns  # count and score of frequent words, by rank
+    pairs: packing.Columns  # key and score of frequent pairs
     train_tokens: int
     kinds: int
     unseen_score: float
 
 
+def rounded(scores: np.ndarray) -> np.ndarray:
+    """Scores with seven digits, which take half the room when packed."""
+    return scores.astype(np.float32).astype(float)
+
+
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the tokens and pairs of all texts in ``docs`` (column text) and seat them."""
     counts = written(word_counts(docs), "word-counts")
@@ -413,7 +421,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
             at = np.flatnonzero((count >= least) == known)
             context, word, count, tables = context[at], word[at], count[at], tables.view(float)[at]
             gains = state.gains(count, tables, state.opens(context, word))
-            return pair_keys(context, word), np.zeros(len(at), np.int64), gains.astype(np.float32).astype(float)
+            return pair_keys(context, word), np.zeros(len(at), np.int64), rounded(gains)
 
         return packing.repacked(found.near, 4, change)
 
@@ -422,7 +430,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
             context, word, count, tables, opened, sent = (c.to_numpy() for c in rows.columns)
             keys = pair_keys(context, word)
             yield packing.deal(keys, parts, keys, np.zeros(len(keys), np.int64),
-                               state.gains(count, tables, state.opens(context, word, opened, sent)))
+                               rounded(state.gains(count, tables, state.opens(context, word, opened, sent))))
 
     def rare_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in packing.gathered(batches):
@@ -432,10 +440,9 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     scores = (near_scores(False).union(placed(found.far, found.rare).mapInArrow(far_scores, packing.BLOCKS))
               .union(found.rare.mapInArrow(rare_scores, packing.BLOCKS)))
     keys, _, gains = packing.together(near_scores(True).toArrow(), 3)
-    keys, n = mix(keys.view(np.uint64)), len(hashes)  # evenly spread
     by_key = np.argsort(keys)
-    return LanguageModel(scores, shortlist, state.word_scores(found.counts[:n], found.sent[:n], state.opened[:n]), top_counts,
-                         keys[by_key], gains.view(float)[by_key].astype(np.float32), int(total), int(kinds),
+    return LanguageModel(scores, shortlist, packing.Columns((top_counts, rounded(state.word_scores(found.counts, *state.frequent)))),
+                         packing.Columns((keys[by_key].view(np.uint64), gains.view(float)[by_key])), int(total), int(kinds),
                          float(np.log10(state.parent.unseen)))
 
 
@@ -448,20 +455,23 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
 
     Frequent words and pairs are scored where the text is; others meet their scores in the part
     of their key, which adds them up for each text."""
-    shortlist, seen, parts = model.shortlist, model.frequent_counts, model.shortlist.parts
-    pairs, gains = model.pairs, np.append(model.frequent_pair_scores, np.float32(0))
-    scores, unseen = np.append(model.word_scores, 0.0), model.unseen_score
+    shortlist, parts, unseen = model.shortlist, model.shortlist.parts, model.unseen_score
+    frequent_words, frequent_pairs = model.words, model.pairs
     smoothing = float(np.log10(model.train_tokens + model.kinds + 1))
-    base = np.append(np.log10(seen + 1.0) - smoothing, 0.0)  # rare words follow later
     sums = ["row", "tokens", "known", "base", "score"]
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("row"))
     id_type = rows.schema["id"].dataType.simpleString()
     summary = f"id {id_type}, row long, tokens long, known long, base double, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = packing.finder(pairs)
+        seen, scores = frequent_words
+        base = np.append(np.log10(seen + 1.0) - smoothing, 0.0)  # rare words follow later
+        scores = np.append(scores, 0.0)
+        pairs = mix(frequent_pairs[0])  # evenly spread
+        order = np.argsort(pairs)
+        find, gains = packing.finder(pairs[order]), np.append(frequent_pairs[1][order], 0.0)
         for batch in batches:
-            for part in slices(batch, "text", SLICE):
+            for part in slices(batch, "text"):
                 words, firsts = tokens(part.column("text"))
                 row, dishes = np.asarray(part.column("row")), shortlist.dishes(words)
                 known = dishes < len(seen)

@@ -32,6 +32,17 @@ def unpack(size: int, data: bytes, width: int) -> np.ndarray:
     return table
 
 
+class Columns(tuple):
+    """Arrays of 64-bit numbers that are packed on their way to tasks, of which each machine keeps a copy."""
+
+    def __reduce__(self) -> tuple:
+        return restored, (len(self[0]), pack(*self), [c.dtype for c in self])
+
+
+def restored(size: int, data: bytes, types: list[np.dtype]) -> Columns:
+    return Columns(c.view(t) for c, t in zip(unpack(size, data, len(types)), types))
+
+
 def blocks(rows: pa.Table | pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """The part and the columns of each block."""
     for part, size, data in zip(*(rows.column(c) for c in ("part", "size", "data"))):
